@@ -67,9 +67,15 @@ def frequency_encode(latest: DataFrame, all_records: DataFrame, column: str, nam
     than the businesses, and the join lets Spark broadcast it when its measured size
     allows (and shuffle otherwise).
     """
-    counts = keyed_count(all_records, column, "__n")
+    return encode_with_counts(latest, keyed_count(all_records, column, "n"), column, name)
+
+
+def encode_with_counts(latest: DataFrame, counts: DataFrame, column: str, name: str) -> DataFrame:
+    """Attach the ``n`` of ``counts`` (one row per ``column`` value) to each business; null equals null."""
     joined = latest.select("business_id", column).join(
-        counts.withColumnRenamed(column, "__v"), F.col(column).eqNullSafe(F.col("__v")), "left"
+        counts.select(F.col(column).alias("__v"), F.col("n").alias("__n")),
+        F.col(column).eqNullSafe(F.col("__v")),
+        "left",
     )
     return joined.select("business_id", F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias(name))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.columns import FLAG_ATTRIBUTES
 from ratecast.operators import categories, counts, profiles, social
-from ratecast.operators.profiles import ABSENT, BUSINESS_PROFILE_COLUMNS, USER_PROFILE_COLUMNS
+from ratecast.operators.profiles import BUSINESS_PROFILE_COLUMNS, USER_PROFILE_COLUMNS
 from ratecast.sources.tables import COMPLIMENTS
 
 USER_FEATURES = USER_PROFILE_COLUMNS + COMPLIMENTS + ["user_review_count", "friend_tip_overlap"]
@@ -74,15 +74,37 @@ def business_feature_table(
 ) -> DataFrame:
     """One row per business: profile, photos, attribute flags, check-ins, location
     counts, review count and category score."""
+    return business_features_from_parts(
+        latest_businesses,
+        city_counts=counts.city_counts(all_businesses),
+        state_counts=counts.state_counts(all_businesses),
+        photo_counts=counts.photo_count(unique_photos),
+        checkin_totals=counts.checkin_total(latest_checkins),
+        review_counts=counts.business_review_count(unique_reviews),
+    )
+
+
+def business_features_from_parts(
+    latest_businesses: DataFrame,
+    city_counts: DataFrame,
+    state_counts: DataFrame,
+    photo_counts: DataFrame,
+    checkin_totals: DataFrame,
+    review_counts: DataFrame,
+) -> DataFrame:
+    """The business feature table from its per-key parts: ``city_counts`` (city, n),
+    ``state_counts`` (state, n), ``photo_counts`` (business_id, photo_count),
+    ``checkin_totals`` (business_id, checkin_total) and ``review_counts``
+    (business_id, business_review_count)."""
     prof = latest_businesses.select(
         "business_id", *profiles.business_profile_columns(), *profiles.attribute_flag_columns()
     )
     joined = (
-        prof.join(counts.photo_count(unique_photos), "business_id", "left")
-        .join(counts.checkin_total(latest_checkins), "business_id", "left")
-        .join(counts.city_frequency_encode(latest_businesses, all_businesses), "business_id", "left")
-        .join(counts.state_frequency_encode(latest_businesses, all_businesses), "business_id", "left")
-        .join(counts.business_review_count(unique_reviews), "business_id", "left")
+        prof.join(photo_counts.select("business_id", "photo_count"), "business_id", "left")
+        .join(checkin_totals.select("business_id", "checkin_total"), "business_id", "left")
+        .join(counts.encode_with_counts(latest_businesses, city_counts, "city", "city_count"), "business_id", "left")
+        .join(counts.encode_with_counts(latest_businesses, state_counts, "state", "state_count"), "business_id", "left")
+        .join(review_counts.select("business_id", "business_review_count"), "business_id", "left")
         .join(categories.category_score(latest_businesses).drop("top_category"), "business_id", "left")
     )
     return joined.select(
@@ -152,9 +174,3 @@ def scoring_matrix(
         "user_id", "business_id", *_matrix_columns(), F.col("stars").cast("double").alias("label"),
         is_cold.alias("is_cold"),
     )
-
-
-__all__ = [
-    "ABSENT", "BUSINESS_FEATURES", "FEATURE_COLUMNS", "USER_FEATURES", "business_feature_table",
-    "scoring_matrix", "training_matrix", "user_feature_table",
-]
