@@ -56,9 +56,12 @@ def _rows_of_spark(df) -> list[tuple]:
     return out
 
 
-def _rows_of_pandas(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
+def _rows_of_pandas(pdf: pd.DataFrame, columns: list[str], date_columns: set[str]) -> list[tuple]:
     out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
+    pdf = pdf[columns].copy()
+    for c in date_columns:
+        pdf[c] = pdf[c].map(lambda x: None if pd.isna(x) else pd.Timestamp(x).date())
+    for rec in pdf.itertuples(index=False, name=None):
         out.append(tuple(_norm(None if (not isinstance(x, (list, dict, tuple)) and type(x).__name__ != "ndarray" and pd.isna(x)) else x) for x in rec))
     return out
 
@@ -71,7 +74,8 @@ def assert_same(spark_df, reference: pd.DataFrame, tol: float = 1e-6) -> None:
     columns = spark_df.columns
     assert list(reference.columns) == columns, (list(reference.columns), columns)
     got = sorted(_rows_of_spark(spark_df), key=_key)
-    want = sorted(_rows_of_pandas(reference, columns), key=_key)
+    dates = {f.name for f in spark_df.schema.fields if f.dataType.typeName() == "date"}
+    want = sorted(_rows_of_pandas(reference, columns, dates), key=_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         for c, a, b in zip(columns, g, w):
