@@ -20,6 +20,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
+    # A distinct null marker keeps an empty id (written as "") apart from a missing value.
+    "nullValue": "\\N",
 }
 
 
