@@ -85,16 +85,26 @@ def text_sentiment(
     """
     ids = list(id_cols)
     text = F.col(text_col)
-    words = S.words_of(text)
-    prepared = texts.select(*ids, words.alias("__w"), S.exclamation_count(text).alias("__excl"))
-    lowers = F.transform(F.col("__w"), lambda w: F.lower(w))
+    words = texts.select(*ids, S.words_of(text).alias("__w"), S.exclamation_count(text).alias("__excl"))
+    # Per-text arrays and flags get their own projection: the per-word lambda below
+    # reads them many times, and inlined they would be recomputed for every word.
     n_caps = F.size(F.filter(F.col("__w"), S.is_all_caps))
-    cap_diff = (n_caps > 0) & (n_caps < F.size(F.col("__w")))
-    but_pos = F.coalesce(F.array_position(lowers, "but"), F.lit(0)).cast("int")
+    prepared = words.select(
+        *ids,
+        "__excl",
+        "__w",
+        F.transform(F.col("__w"), lambda w: F.lower(w)).alias("__l"),
+        ((n_caps > 0) & (n_caps < F.size(F.col("__w")))).alias("__cap_diff"),
+    ).select(
+        *ids, "__excl", "__w", "__l", "__cap_diff",
+        F.coalesce(F.array_position(F.col("__l"), "but"), F.lit(0)).cast("int").alias("__but"),
+    )
     tokens = prepared.select(
         *ids,
         "__excl",
-        F.explode_outer(_token_structs(F.col("__w"), lowers, cap_diff, but_pos)).alias("__t"),
+        F.explode_outer(
+            _token_structs(F.col("__w"), F.col("__l"), F.col("__cap_diff"), F.col("__but"))
+        ).alias("__t"),
     )
 
     lex = lexicon.select(F.col("token").alias("__token"), F.col("valence").cast("double").alias("__valence"))
