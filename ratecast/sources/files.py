@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.operators.ranking import global_position
+from ratecast.sources.tables import schema_of
+
 PREDICTION_HEADER = ["user_id", " business_id", " prediction"]
 PREDICTION_SCHEMA = "user_id string, business_id string, prediction double"
 
@@ -56,3 +59,40 @@ def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """True when both tables hold the same multiset of rows."""
     return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+
+
+def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a ``user_id,business_id,stars`` CSV export.
+
+    Header lines are read as data (a file may repeat them, and ``header=True`` would
+    drop only the first), so the ingest step's header filter sees every one of them.
+    A stars field that is not a number becomes null and is quarantined there.
+    """
+    raw = (
+        spark.read.schema("user_id string, business_id string, stars string")
+        .option("header", "false")
+        .option("quote", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    return raw.select("user_id", "business_id", F.col("stars").try_cast("double").alias("stars"))
+
+
+def read_json_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a JSON-lines export of a source table with its declared schema.
+
+    A malformed line fails the job. Exports without an ``ingest_seq`` field get one
+    from the file position (file path, then the offset of the split, then the row
+    within it), so that "the later record wins" keeps meaning "listed later".
+    """
+    schema = schema_of(table)
+    df = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    if "ingest_seq" in df.columns:
+        order = F.struct(
+            F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        )
+        ranked = global_position(df.withColumn("__order", order), ["__order"], "__position")
+        filled = F.coalesce(F.col("ingest_seq"), F.col("__position"))
+        return ranked.withColumn("ingest_seq", filled).select(*schema.fieldNames())
+    return df

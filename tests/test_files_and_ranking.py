@@ -58,3 +58,23 @@ def test_feature_plans_stay_in_the_jvm(spark, medium_dir):
 def test_scans_prune_columns(spark, medium_dir):
     plan = features.user_review_count(spark, medium_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<review_id:string,user_id:string>" in plan
+
+
+def test_raw_exports_read_like_the_tables(spark, small_dir):
+    from ratecast.sources.files import read_json_lines, read_ratings_csv
+    from ratecast.sources.tables import read_table
+
+    work = tempfile.mkdtemp(prefix="ratecast-raw-")
+    ratings = read_table(spark, small_dir, "ratings")
+    ratings.select("user_id", "business_id", F.col("stars").cast("string")).write.option("quote", "").csv(
+        f"{work}/ratings.csv")
+    back = read_ratings_csv(spark, f"{work}/ratings.csv")
+    assert I.split_ratings(back).valid.exceptAll(I.split_ratings(ratings).valid).count() == 0
+    assert back.count() == ratings.count()
+
+    users = read_table(spark, small_dir, "users")
+    users.drop("ingest_seq").coalesce(1).orderBy("user_id").write.json(f"{work}/users.json")
+    loaded = read_json_lines(spark, f"{work}/users.json", "users")
+    assert loaded.count() == users.count()
+    assert loaded.select("ingest_seq").distinct().count() == users.count()
+    assert loaded.drop("ingest_seq").exceptAll(users.drop("ingest_seq")).count() == 0
