@@ -18,9 +18,20 @@ def keyed_count(df: DataFrame, key: str, name: str = "n") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def photo_count(unique_photos: DataFrame) -> DataFrame:
-    """Photos per business, for every business_id in photos (known or not)."""
-    return keyed_count(unique_photos, "business_id", "photo_count")
+def distinct_count(df: DataFrame, key: str, counted: str, name: str) -> DataFrame:
+    """Distinct ``counted`` values per ``key``.
+
+    Spark plans this as a hash aggregate keyed by (key, counted), shuffled on both,
+    and then a partial count per key, so copies collapse without sorting and a hot
+    key is spread over many tasks before its partial counts meet.
+    """
+    return df.groupBy(key).agg(F.count_distinct(counted).alias(name))
+
+
+def photo_count(photos: DataFrame) -> DataFrame:
+    """Photos per business, for every business_id in photos (known or not); a copied
+    photo (same photo_id) counts once."""
+    return distinct_count(photos, "business_id", "photo_id", "photo_count")
 
 
 def checkin_total(latest_checkins: DataFrame) -> DataFrame:
@@ -40,14 +51,14 @@ def checkin_total_all_records(checkins: DataFrame) -> DataFrame:
     )
 
 
-def user_review_count(unique_reviews: DataFrame) -> DataFrame:
-    """Reviews written per user, counted from the (copy-free) review table."""
-    return keyed_count(unique_reviews, "user_id", "user_review_count")
+def user_review_count(reviews: DataFrame) -> DataFrame:
+    """Distinct reviews written per user, counted from the review table."""
+    return distinct_count(reviews, "user_id", "review_id", "user_review_count")
 
 
-def business_review_count(unique_reviews: DataFrame) -> DataFrame:
-    """Reviews received per business, counted from the (copy-free) review table."""
-    return keyed_count(unique_reviews, "business_id", "business_review_count")
+def business_review_count(reviews: DataFrame) -> DataFrame:
+    """Distinct reviews received per business, counted from the review table."""
+    return distinct_count(reviews, "business_id", "review_id", "business_review_count")
 
 
 def city_counts(businesses: DataFrame) -> DataFrame:

@@ -45,15 +45,15 @@ def _zero_if_missing(name: str) -> F.Column:
     return F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name)
 
 
-def user_feature_table(latest_users: DataFrame, unique_reviews: DataFrame, unique_tips: DataFrame) -> DataFrame:
+def user_feature_table(latest_users: DataFrame, reviews: DataFrame, unique_tips: DataFrame) -> DataFrame:
     """One row per user: profile, compliments, review count and friend tip overlap."""
     prof = latest_users.select(
         "user_id", *profiles.user_profile_columns(), *profiles.user_compliment_columns()
     )
-    reviews = counts.user_review_count(unique_reviews)
+    review_counts = counts.user_review_count(reviews)
     overlap = social.friend_tip_overlap(latest_users, unique_tips)
     return (
-        prof.join(reviews, "user_id", "left")
+        prof.join(review_counts, "user_id", "left")
         .join(overlap, "user_id", "left")
         .select(
             "user_id",
@@ -68,19 +68,19 @@ def user_feature_table(latest_users: DataFrame, unique_reviews: DataFrame, uniqu
 def business_feature_table(
     latest_businesses: DataFrame,
     all_businesses: DataFrame,
-    unique_photos: DataFrame,
+    photos: DataFrame,
     latest_checkins: DataFrame,
-    unique_reviews: DataFrame,
+    reviews: DataFrame,
 ) -> DataFrame:
     """One row per business: profile, photos, attribute flags, check-ins, location
-    counts, review count and category score."""
+    counts, review count and category score. Photos and reviews may hold copies."""
     return business_features_from_parts(
         latest_businesses,
         city_counts=counts.city_counts(all_businesses),
         state_counts=counts.state_counts(all_businesses),
-        photo_counts=counts.photo_count(unique_photos),
+        photo_counts=counts.photo_count(photos),
         checkin_totals=counts.checkin_total(latest_checkins),
-        review_counts=counts.business_review_count(unique_reviews),
+        review_counts=counts.business_review_count(reviews),
     )
 
 

@@ -66,7 +66,8 @@ class Build:
 
     @cached_property
     def unique_reviews(self) -> DataFrame:
-        return self.keep("reviews", I.unique_reviews(self.src.reviews))
+        # Not written: jobs read a few columns of reviews, and counts take distinct ids.
+        return I.unique_reviews(self.src.reviews)
 
     @cached_property
     def unique_tips(self) -> DataFrame:
@@ -74,7 +75,7 @@ class Build:
 
     @cached_property
     def unique_photos(self) -> DataFrame:
-        return self.keep("photos", I.unique_photos(self.src.photos))
+        return I.unique_photos(self.src.photos)
 
     @cached_property
     def valid_ratings(self) -> DataFrame:
@@ -88,7 +89,7 @@ class Build:
     @cached_property
     def user_features(self) -> DataFrame:
         return self.keep(
-            "user_features", FE.user_feature_table(self.latest_users, self.unique_reviews, self.unique_tips)
+            "user_features", FE.user_feature_table(self.latest_users, self.src.reviews, self.unique_tips)
         )
 
     @cached_property
@@ -96,8 +97,8 @@ class Build:
         return self.keep(
             "business_features",
             FE.business_feature_table(
-                self.latest_businesses, self.src.businesses, self.unique_photos, self.latest_checkins,
-                self.unique_reviews,
+                self.latest_businesses, self.src.businesses, self.src.photos, self.latest_checkins,
+                self.src.reviews,
             ),
         )
 

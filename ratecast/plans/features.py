@@ -31,7 +31,7 @@ def attribute_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def photo_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.photo_count(Build(spark, data_dir).unique_photos)
+    return counts.photo_count(Build(spark, data_dir).src.photos)
 
 
 def checkin_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +43,11 @@ def checkin_total_all_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.user_review_count(Build(spark, data_dir).unique_reviews)
+    return counts.user_review_count(Build(spark, data_dir).src.reviews)
 
 
 def business_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.business_review_count(Build(spark, data_dir).unique_reviews)
+    return counts.business_review_count(Build(spark, data_dir).src.reviews)
 
 
 def city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
