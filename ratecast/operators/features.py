@@ -122,10 +122,23 @@ def business_features_from_parts(
     )
 
 
+# A per-entity feature table up to this many rows (about 200 bytes each) is
+# broadcast to the rating join; beyond it the join shuffles and AQE splits the
+# partitions of hot keys.
+BROADCAST_ENTITY_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ENTITY_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def _attach(pairs: DataFrame, user_features: DataFrame, business_features: DataFrame,
             tip_sentiment: DataFrame, how: str) -> DataFrame:
     users = user_features.withColumn("__user_known", F.lit(True))
-    businesses = business_features.withColumn("__business_known", F.lit(True))
+    # The rating table is skewed towards popular businesses; a broadcast business
+    # side keeps the hottest business from landing in one join task.
+    businesses = broadcast_if_small(business_features).withColumn("__business_known", F.lit(True))
     sentiment = tip_sentiment.select("business_id", "user_id", "tip_sentiment")
     return (
         pairs.join(users, "user_id", how)
