@@ -42,11 +42,11 @@ BOOSTERS = [
     "unbelievably", "unusually", "utterly", "very", "honestly",
 ]
 
-# Degree words that soften the following sentiment word.
+# Degree words that soften the following sentiment word ("kind of" and "sort of"
+# soften too; the scorer recognises them as pairs).
 DAMPENERS = [
     "almost", "barely", "hardly", "kinda", "less", "little", "marginally", "mostly",
-    "occasionally", "partly", "scarcely", "slightly", "somewhat", "sorta", "kind",
-    "sort",
+    "occasionally", "partly", "scarcely", "slightly", "somewhat", "sorta",
 ]
 
 # Outer punctuation stripped from a word before lookup (letters, digits and
@@ -54,19 +54,6 @@ DAMPENERS = [
 OUTER_PUNCT = r"^[\p{Punct}\p{S}]+|[\p{Punct}\p{S}]+$"
 
 
-def _in_list(x: Column, words: list[str]) -> Column:
-    return x.isin(*words)
-
-
-def degree_scalar(lower: Column) -> Column:
-    """+DEGREE_STEP for a booster, -DEGREE_STEP for a dampener, else 0."""
-    return (
-        F.when(_in_list(lower, BOOSTERS), F.lit(DEGREE_STEP))
-        .when(_in_list(lower, DAMPENERS), F.lit(-DEGREE_STEP))
-        .otherwise(F.lit(0.0))
-    )
-
-
 def is_all_caps(word: Column) -> Column:
     """The word has letters and none of them is lower-case."""
     return (word == F.upper(word)) & (word != F.lower(word))

@@ -17,15 +17,6 @@ from ratecast.operators import categories, counts, profiles, social
 from ratecast.operators.profiles import BUSINESS_PROFILE_COLUMNS, USER_PROFILE_COLUMNS
 from ratecast.sources.tables import COMPLIMENTS
 
-USER_FEATURES = USER_PROFILE_COLUMNS + COMPLIMENTS + ["user_review_count", "friend_tip_overlap"]
-
-BUSINESS_FEATURES = (
-    BUSINESS_PROFILE_COLUMNS
-    + ["photo_count"]
-    + FLAG_ATTRIBUTES
-    + ["checkin_total", "city_count", "state_count", "business_review_count", "category_score"]
-)
-
 # The model's 41 inputs in slot order. BikeParking fills two slots.
 FLAG_SLOTS = FLAG_ATTRIBUTES[:6] + ["BikeParking_2"] + FLAG_ATTRIBUTES[6:]
 FEATURE_COLUMNS = (

@@ -23,12 +23,6 @@ def latest_by_key(df: DataFrame, keys: str | Sequence[str], order: str = "ingest
     )
 
 
-def distinct_by(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Collapse rows that repeat ``keys``; used where such rows are exact copies."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return df.dropDuplicates(keys)
-
-
 def superseded_count(records: DataFrame, keys: str | Sequence[str], order: str = "ingest_seq") -> DataFrame:
     """Number of distinct records that a newer record of the same key replaced."""
     keys = [keys] if isinstance(keys, str) else list(keys)

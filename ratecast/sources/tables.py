@@ -63,13 +63,6 @@ SCHEMAS: dict[str, str] = {
     "lexicon": LEXICON_DDL,
 }
 
-# Tables whose records carry an arrival order, and the key a newer record replaces.
-RECORD_KEYS = {
-    "users": "user_id",
-    "businesses": "business_id",
-    "checkins": "business_id",
-}
-
 
 def schema_of(table: str) -> T.StructType:
     return T._parse_datatype_string(SCHEMAS[table])

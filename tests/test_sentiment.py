@@ -72,3 +72,9 @@ def test_exclamation_marks(score):
 def test_scores_stay_in_range(score):
     values = score("great great great great great great great great!!!!", "bad bad bad bad bad bad bad")
     assert all(-1.0 <= v <= 1.0 for v in values)
+
+
+def test_kind_of_softens_once(score):
+    hedged, plain = score("kind of good", "good")
+    assert hedged == norm(2.0 - 0.293)
+    assert plain == norm(2.0)
