@@ -93,10 +93,11 @@ def ingest_tips(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def ingest_photos_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> IngestReport:
     src = Sources(spark, data_dir)
-    clean = write_and_read(I.unique_photos(src.photos), _target(spark, out_dir, "ingest-photos"))
+    path = _target(spark, out_dir, "ingest-photos")
+    clean = write_and_read(I.unique_photos(src.photos), path)
     orphans = I.photos_of_unknown_businesses(clean, src.businesses).count()
     log.info("photos: %d of unknown businesses", orphans)
-    return IngestReport(clean, "", {"unknown_business": orphans})
+    return IngestReport(clean, path, {"unknown_business": orphans})
 
 
 def ingest_photos(spark: SparkSession, data_dir: str) -> DataFrame:

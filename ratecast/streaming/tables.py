@@ -7,7 +7,9 @@ rows (the source offsets of a batch are fixed in the checkpoint), and readers ta
 exactly one finished attempt per batch. Together with the query checkpoint this
 gives exactly-once results without deleting or overwriting anything.
 
-Reading merges on read: the newest row per key across batches wins.
+Reading merges on read: the newest row per key across batches wins. ``compact``
+writes the merged table as a snapshot; readers then start from the newest finished
+snapshot and read only the batches after it.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "__batch"
-_BATCH_DIR = re.compile(r"batch=(\d+)$")
+_BATCH_DIR = re.compile(r"^batch=(\d+)$")
+_SNAPSHOT_DIR = re.compile(r"^snapshot=(\d+)$")
 
 
 def commit_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -28,27 +31,62 @@ def commit_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
     batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
 
 
+def _finished_attempt(fs, jvm, folder) -> str | None:
+    attempts = sorted(
+        st.getPath().toString()
+        for st in fs.listStatus(folder)
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    )
+    return attempts[0] if attempts else None
+
+
 def committed_paths(spark: SparkSession, table_dir: str) -> list[str]:
-    """One finished attempt folder per batch, in batch order."""
+    """The newest finished snapshot (if any), then one finished attempt per later batch."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return []
-    chosen = []
-    for batch_status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
-        if not batch_status.isDirectory() or not _BATCH_DIR.search(batch_status.getPath().getName()):
+    batches, snapshots = [], []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if not st.isDirectory():
             continue
-        attempts = sorted(
-            s.getPath().toString()
-            for s in fs.listStatus(batch_status.getPath())
-            if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-        )
-        if attempts:
-            chosen.append(attempts[0])
+        if m := _BATCH_DIR.search(name):
+            batches.append((int(m.group(1)), st.getPath()))
+        elif m := _SNAPSHOT_DIR.search(name):
+            snapshots.append((int(m.group(1)), st.getPath()))
+    chosen, upto = [], -1
+    for number, folder in sorted(snapshots, reverse=True):
+        attempt = _finished_attempt(fs, jvm, folder)
+        if attempt:
+            chosen, upto = [attempt], number
+            break
+    for number, folder in sorted(batches):
+        if number > upto:
+            attempt = _finished_attempt(fs, jvm, folder)
+            if attempt:
+                chosen.append(attempt)
     return chosen
 
 
+def compact(spark: SparkSession, table_dir: str, schema: str, keys: list[str] | None = None,
+            order: str | None = None) -> None:
+    """Write the table as of now as one snapshot, so readers skip the batches before it.
+
+    With ``keys`` the snapshot holds the newest row per key (as ``read_latest``);
+    without, every row (as ``read_batches``). Nothing is deleted: older folders stay
+    until their owner removes them.
+    """
+    rows = read_batches(spark, table_dir, schema)
+    last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        return
+    current = read_latest(spark, table_dir, schema, keys, order) if keys else rows.drop(BATCH_COLUMN)
+    path = f"{table_dir.rstrip('/')}/snapshot={last:012d}/attempt={uuid.uuid4().hex}"
+    current.withColumn(BATCH_COLUMN, F.lit(last).cast("bigint")).write.mode("errorifexists").parquet(path)
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """Every committed row with its batch id; empty when nothing is committed yet."""
     paths = committed_paths(spark, table_dir)

@@ -81,3 +81,19 @@ def test_checkin_totals_replace_older_records(spark, area):
     jobs.checkin_totals(spark, glob, table, ckpt)
     got = {r.business_id: (r.checkin_total, r.ingest_seq) for r in jobs.read_checkin_totals(spark, table).collect()}
     assert got == {"b": (1, 5), "c": (0, 2)}
+
+
+def test_compaction_keeps_the_table(spark, area):
+    from ratecast.sources.tables import SCHEMAS
+    from ratecast.streaming.tables import committed_paths, compact
+
+    src, table, ckpt = f"{area}/src", f"{area}/table", f"{area}/ckpt"
+    glob = f"{src}/s*/*.parquet"
+    _write(spark, "users", [_user("a", 1, 1), _user("b", 2, 1)], f"{src}/s000")
+    jobs.upsert_records(spark, glob, "users", "user_id", table, ckpt)
+    compact(spark, table, SCHEMAS["users"], ["user_id"], "ingest_seq")
+    _write(spark, "users", [_user("a", 5, 9)], f"{src}/s001")
+    jobs.upsert_records(spark, glob, "users", "user_id", table, ckpt)
+    assert len(committed_paths(spark, table)) == 2  # the snapshot and the batch after it
+    got = {r.user_id: r.ingest_seq for r in jobs.read_upserted(spark, "users", "user_id", table).collect()}
+    assert got == {"a": 5, "b": 2}
