@@ -62,17 +62,19 @@ def similar_businesses(
     reviews: DataFrame,
     threshold: float = 0.5,
     min_reviewers: int = 5,
-    bands: int = 24,
-    rows_per_band: int = 2,
+    bands: int = 32,
+    rows_per_band: int = 3,
     seed: int = 7,
 ) -> DataFrame:
     """Business pairs a < b whose reviewer sets have Jaccard >= ``threshold``.
 
     Candidates are pairs that agree on every hash of at least one band of MinHash
     signatures; a pair with Jaccard s becomes a candidate with probability
-    1 - (1 - s^r)^b (0.999 at s = 0.5 with 24 bands of 2). Each candidate's Jaccard
-    is then computed exactly from the reviewer sets, so every returned pair is a
-    true one.
+    1 - (1 - s^r)^b (0.986 at s = 0.5 with 32 bands of 3, while a pair sharing one of
+    nine reviewers collides in a band with probability 1/729). Candidates whose set
+    sizes already rule out the threshold (Jaccard <= smaller / larger) are dropped,
+    and the rest are checked exactly against the reviewer sets, so every returned
+    pair is a true one.
     """
     reviewers = reviews.select("business_id", "user_id").distinct()
     sizes = reviewers.groupBy("business_id").agg(F.count(F.lit(1)).alias("size"))
@@ -94,26 +96,26 @@ def similar_businesses(
     )
     left = buckets.select(F.col("business_id").alias("business_a"), "band", "key")
     right = buckets.select(F.col("business_id").alias("business_b"), "band", "key")
+    size_a = eligible.select(F.col("business_id").alias("business_a"), F.col("size").alias("__na"))
+    size_b = eligible.select(F.col("business_id").alias("business_b"), F.col("size").alias("__nb"))
     candidates = (
         left.join(right, ["band", "key"])
         .where(F.col("business_a") < F.col("business_b"))
         .select("business_a", "business_b")
         .distinct()
+        .join(size_a, "business_a")
+        .join(size_b, "business_b")
+        .where(F.least("__na", "__nb") >= F.lit(threshold) * F.greatest("__na", "__nb"))
     )
     members_a = members.select(F.col("business_id").alias("business_a"), "user_id")
     members_b = members.select(F.col("business_id").alias("business_b"), "user_id")
     shared = (
         candidates.join(members_a, "business_a")
         .join(members_b, ["business_b", "user_id"])
-        .groupBy("business_a", "business_b")
+        .groupBy("business_a", "business_b", "__na", "__nb")
         .agg(F.count(F.lit(1)).alias("__inter"))
     )
-    size_a = eligible.select(F.col("business_id").alias("business_a"), F.col("size").alias("__na"))
-    size_b = eligible.select(F.col("business_id").alias("business_b"), F.col("size").alias("__nb"))
     jaccard = F.col("__inter") / (F.col("__na") + F.col("__nb") - F.col("__inter"))
-    return (
-        shared.join(size_a, "business_a")
-        .join(size_b, "business_b")
-        .select("business_a", "business_b", jaccard.cast("double").alias("jaccard"))
-        .where(F.col("jaccard") >= threshold)
+    return shared.select("business_a", "business_b", jaccard.cast("double").alias("jaccard")).where(
+        F.col("jaccard") >= threshold
     )
