@@ -78,3 +78,14 @@ def test_raw_exports_read_like_the_tables(spark, small_dir):
     assert loaded.count() == users.count()
     assert loaded.select("ingest_seq").distinct().count() == users.count()
     assert loaded.drop("ingest_seq").exceptAll(users.drop("ingest_seq")).count() == 0
+
+
+def test_salted_pairs_equal_plain_self_join(spark, medium_dir):
+    from ratecast.operators.collaborative import averaged_ratings, co_rated_pairs
+    from ratecast.sources.tables import read_table
+
+    r = averaged_ratings(I.valid_ratings(read_table(spark, medium_dir, "ratings")))
+    plain = co_rated_pairs(r, chunk_rows=10**9)
+    salted = co_rated_pairs(r, chunk_rows=7)
+    assert plain.count() == salted.count()
+    assert plain.exceptAll(salted).count() == 0
