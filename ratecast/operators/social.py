@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.columns import list_tokens
 from ratecast.operators.ranking import global_position
+from ratecast.operators.skew import salted_join
 
 
 def last_tip_business(unique_tips: DataFrame) -> DataFrame:
@@ -85,7 +86,9 @@ def friend_shared_business_count(latest_users: DataFrame, unique_tips: DataFrame
         entries.groupBy("user_id", "friend_id").agg(F.count(F.lit(1)).alias("mult"))
         .join(tippers.withColumnRenamed("user_id", "friend_id"), "friend_id", "left_semi")
     )
-    via_business = edges.join(tipped, "user_id")
+    # Edges of a user times the user's tipped businesses: salted, since a user with
+    # many friends and many tips would otherwise expand inside one task.
+    via_business = salted_join(edges, tipped, "user_id")
     friend_tips = tipped.select(F.col("user_id").alias("friend_id"), "business_id")
     shared = (
         via_business.join(friend_tips, ["friend_id", "business_id"], "left_semi")
