@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.operators.skew import salted_join
+
 # HyperLogLog++ relative standard deviation (8192 registers, about 1.15% error).
 DISTINCT_RSD = 0.015
 # Groups whose estimate is at most this are recounted exactly.
@@ -109,8 +111,9 @@ def similar_businesses(
     )
     members_a = members.select(F.col("business_id").alias("business_a"), "user_id")
     members_b = members.select(F.col("business_id").alias("business_b"), "user_id")
+    # A business's reviewers times its candidate partners, salted by the reviewers.
     shared = (
-        candidates.join(members_a, "business_a")
+        salted_join(members_a, candidates, "business_a")
         .join(members_b, ["business_b", "user_id"])
         .groupBy("business_a", "business_b", "__na", "__nb")
         .agg(F.count(F.lit(1)).alias("__inter"))
