@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.operators.skew import salted_join
+from ratecast.operators.skew import broadcast_if_small, salted_join
 
 # HyperLogLog++ relative standard deviation (8192 registers, about 1.15% error).
 DISTINCT_RSD = 0.015
@@ -28,7 +28,9 @@ def approx_distinct_reviewers(reviews: DataFrame, rsd: float = DISTINCT_RSD, exa
     counts carry no sketch error. Both parts are order-independent.
     """
     est = reviews.groupBy("business_id").agg(F.approx_count_distinct("user_id", rsd).alias("__est"))
-    small = est.where(F.col("__est") <= exact_below).select("business_id")
+    # Broadcast the (counted) list of small businesses so the most reviewed one is
+    # filtered out map-side instead of being shuffled to a single task.
+    small = broadcast_if_small(est.where(F.col("__est") <= exact_below).select("business_id"))
     exact = (
         reviews.join(small, "business_id", "left_semi")
         .select("business_id", "user_id")

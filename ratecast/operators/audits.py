@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratecast.operators.skew import broadcast_if_small
+
 ONE_DAY_MICROS = 86_400 * 1_000_000
 # Reviews per arrival-order bucket of the late-review scan.
 ROWS_PER_BUCKET = 1_000_000
@@ -17,7 +19,11 @@ ROWS_PER_BUCKET = 1_000_000
 def orphan_counts(refs: DataFrame, column: str, known: DataFrame, known_column: str,
                   table: str) -> DataFrame:
     """For one referencing column: rows, rows whose id is unknown, distinct unknown ids."""
-    ids = known.select(F.col(known_column).alias("__id")).distinct().withColumn("__known", F.lit(True))
+    # References are skewed towards popular businesses; a counted, small id table is
+    # broadcast so no single task receives all references to one id.
+    ids = broadcast_if_small(
+        known.select(F.col(known_column).alias("__id")).distinct().withColumn("__known", F.lit(True))
+    )
     joined = refs.select(F.col(column).alias("__ref")).join(ids, F.col("__ref") == F.col("__id"), "left")
     orphan = F.col("__known").isNull()
     return joined.agg(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ratecast.functions.columns import FLAG_ATTRIBUTES
 from ratecast.operators import categories, counts, profiles, social
 from ratecast.operators.profiles import BUSINESS_PROFILE_COLUMNS, USER_PROFILE_COLUMNS
+from ratecast.operators.skew import broadcast_if_small
 from ratecast.sources.tables import COMPLIMENTS
 
 # The model's 41 inputs in slot order. BikeParking fills two slots.
@@ -113,17 +114,6 @@ def business_features_from_parts(
     )
 
 
-# A per-entity feature table up to this many rows (about 200 bytes each) is
-# broadcast to the rating join; beyond it the join shuffles and AQE splits the
-# partitions of hot keys.
-BROADCAST_ENTITY_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ENTITY_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def _attach(pairs: DataFrame, user_features: DataFrame, business_features: DataFrame,
             tip_sentiment: DataFrame, how: str) -> DataFrame:
     users = user_features.withColumn("__user_known", F.lit(True))
