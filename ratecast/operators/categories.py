@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import list_tokens
-from ratecast.operators.skew import broadcast_if_small
 
 
 def category_tokens(latest_businesses: DataFrame) -> DataFrame:
@@ -25,14 +24,14 @@ def category_score(latest_businesses: DataFrame) -> DataFrame:
     """Highest token frequency among a business's tokens divided by its token count.
 
     The token list is exploded, joined to the frequency table (one row per distinct
-    token, broadcast once its row count is checked), and folded back per
+    token, broadcast by adaptive execution from its measured size), and folded back per
     business. ``top_category`` is the most frequent token, ties to the smallest.
     """
     tokens = category_tokens(latest_businesses)
     freq = tokens.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
-    # One row per distinct token; broadcast after counting so a token carried by a
-    # third of all businesses is not joined in one task.
-    scored = tokens.join(broadcast_if_small(freq), "category", "left")
+    # One row per distinct token: adaptive execution broadcasts it from its measured
+    # size, so a token carried by a third of all businesses is not joined in one task.
+    scored = tokens.join(freq, "category", "left")
     # Largest frequency first, then the smallest token: min over (-n, token).
     best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("category").alias("token")))
     return scored.groupBy("business_id").agg(

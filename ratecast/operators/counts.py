@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.columns import map_value_sum
-from ratecast.operators.skew import broadcast_if_small
 
 
 def keyed_count(df: DataFrame, key: str, name: str = "n") -> DataFrame:
@@ -76,8 +75,8 @@ def frequency_encode(latest: DataFrame, all_records: DataFrame, column: str, nam
     """Give each latest record the number of all records sharing its ``column`` value.
 
     Null equals null. The counts table has one row per distinct value, far smaller
-    than the businesses; it is broadcast once its row count is checked, so a city
-    holding a third of all businesses is not joined in one task.
+    than the businesses; adaptive execution broadcasts it from its measured size, so
+    a city holding a third of all businesses is not joined in one task.
     """
     return encode_with_counts(latest, keyed_count(all_records, column, "n"), column, name)
 
@@ -85,7 +84,7 @@ def frequency_encode(latest: DataFrame, all_records: DataFrame, column: str, nam
 def encode_with_counts(latest: DataFrame, counts: DataFrame, column: str, name: str) -> DataFrame:
     """Attach the ``n`` of ``counts`` (one row per ``column`` value) to each business; null equals null."""
     joined = latest.select("business_id", column).join(
-        broadcast_if_small(counts.select(F.col(column).alias("__v"), F.col("n").alias("__n"))),
+        counts.select(F.col(column).alias("__v"), F.col("n").alias("__n")),
         F.col(column).eqNullSafe(F.col("__v")),
         "left",
     )
