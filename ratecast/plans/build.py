@@ -4,18 +4,22 @@
 (latest profile records, copy-free activity tables, valid ratings). With
 ``materialize=True`` each view is written once to the job's run folder and read
 back, which cuts the lineage of long jobs and keeps later stages from
-re-deduplicating the sources.
+re-deduplicating the sources. With ``reuse=True`` and a folder named after the
+inputs, jobs share those written tables: a table whose write finished is read back
+instead of being written again.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.operators import features as FE
 from ratecast.operators import sentiment as SE
-from ratecast.session import run_folder
+from ratecast.session import path_exists, run_folder
 from ratecast.sources import ingest as I
 from ratecast.sources.tables import Sources
 
@@ -33,12 +37,14 @@ class Build:
         materialize: bool = False,
         label: str = "build",
         folder: str | None = None,
+        reuse: bool = False,
     ):
         self.spark = spark
         self.src = Sources(spark, data_dir)
         self.materialize = materialize
         self._folder = folder
         self._label = label
+        self.reuse = reuse
 
     @property
     def folder(self) -> str:
@@ -49,7 +55,19 @@ class Build:
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
-        return write_and_read(df, f"{self.folder}/{name}")
+        path = f"{self.folder}/{name}"
+        if self.reuse and path_exists(self.spark, f"{path}/_SUCCESS"):
+            return self.spark.read.parquet(path)
+        try:
+            return write_and_read(df, path)
+        except AnalysisException:
+            if not self.reuse:
+                raise
+            # Another job sharing this folder wrote the table first, or a stopped job
+            # left it half written; then this job writes a copy of its own.
+            if path_exists(self.spark, f"{path}/_SUCCESS"):
+                return self.spark.read.parquet(path)
+            return write_and_read(df, f"{path}-{uuid.uuid4().hex[:12]}")
 
     # Clean source views.
     @cached_property
