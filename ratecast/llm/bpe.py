@@ -33,7 +33,8 @@ WORD = regex.compile(
 #: The same for texts of Latin letters, on which the faster module agrees.
 LATIN_WORD = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 BEYOND_LATIN = re.compile("[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\U0010ffff]")
-REMEMBERED = 600_000
+#: Words and pairs a worker remembers at most before it starts afresh.
+REMEMBERED = 300_000
 VOCABULARY = "byte_bpe_50k.json"
 
 

@@ -16,13 +16,30 @@ from ratecast.llm import (
     content_sort,
     language,
     licences,
+    main_text,
     ngram_join,
+    quality,
     repeated_lines,
     secret_scan,
 )
 from ratecast.llm.tables import id_fold, table
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality; ``held_out`` marks those whose labels the model never saw."""
+    docs = table(spark, data_dir, "documents")
+    model = quality.train(docs, table(spark, data_dir, "labels").where(id_fold("doc_id", 3) != 1))
+    return quality.score(docs, model).select(
+        "doc_id", (id_fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page and its length in characters."""
+    found = main_text.extract(table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share 90 % of their three-word shingles, directly or through others."""
     return ngram_join.near_duplicates(table(spark, data_dir, "documents"), words=3, percent=90)
