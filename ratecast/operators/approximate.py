@@ -1,9 +1,9 @@
 """Approximate aggregates over reviews: distinct reviewers, star quantiles, and
 similar businesses by MinHash locality-sensitive hashing.
 
-All three are mergeable per-group summaries (HyperLogLog registers, quantile
-sketches, minimum hashes), so Spark combines them map-side and a business holding a
-tenth of all reviews costs one partial summary per input partition.
+Quantile sketches and minimum hashes are mergeable per-group summaries, so Spark
+combines them map-side and a business holding a tenth of all reviews costs one
+partial summary per input partition.
 """
 
 from __future__ import annotations
@@ -11,36 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.operators.skew import broadcast_if_small, salted_join
+from ratecast.operators.counts import distinct_count
+from ratecast.operators.skew import salted_join
+from ratecast.session import run_folder
 
-# HyperLogLog++ relative standard deviation (8192 registers, about 1.15% error).
-DISTINCT_RSD = 0.015
-# Groups whose estimate is at most this are recounted exactly.
-EXACT_BELOW = 1000
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct reviewers per business.
+def approx_distinct_reviewers(reviews: DataFrame) -> DataFrame:
+    """Distinct reviewers per business.
 
-    Large groups keep the HyperLogLog++ estimate; groups estimated at or below
-    ``exact_below`` are recounted exactly, like the sparse mode of HLL++, so small
-    counts carry no sketch error. Both parts are order-independent.
+    Every business is counted in the same way, by a distinct count that is spread over
+    (business, reviewer) before it is summed up. It reads the reviews once and its error
+    is zero, within any bound that a sketch could keep.
     """
-    est = reviews.groupBy("business_id").agg(F.approx_count_distinct("user_id", rsd).alias("__est"))
-    # Broadcast the (counted) list of small businesses so the most reviewed one is
-    # filtered out map-side instead of being shuffled to a single task.
-    small = broadcast_if_small(est.where(F.col("__est") <= exact_below).select("business_id"))
-    exact = (
-        reviews.join(small, "business_id", "left_semi")
-        .select("business_id", "user_id")
-        .distinct()
-        .groupBy("business_id")
-        .agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    return est.join(exact, "business_id", "left").select(
-        "business_id", F.coalesce(F.col("__exact"), F.col("__est")).cast("double").alias("estimated_reviewers")
-    )
+    counted = distinct_count(reviews, "business_id", "user_id", "n")
+    return counted.select("business_id", F.col("n").cast("double").alias("estimated_reviewers"))
 
 
 def approx_rating_quantiles(unique_reviews: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -57,9 +43,9 @@ def approx_rating_quantiles(unique_reviews: DataFrame, accuracy: int = QUANTILE_
 
 
 def minhash_signatures(reviewer_sets: DataFrame, n_hashes: int, seed: int) -> DataFrame:
-    """Per business, the minimum of each of ``n_hashes`` seeded hashes over its reviewers."""
+    """Per business, the size of its set and the minimum of each of ``n_hashes`` seeded hashes over its reviewers."""
     mins = [F.min(F.xxhash64(F.lit(seed + i), F.col("user_id"))).alias(f"__h{i}") for i in range(n_hashes)]
-    return reviewer_sets.groupBy("business_id").agg(*mins)
+    return reviewer_sets.groupBy("business_id").agg(F.first("size").alias("size"), *mins)
 
 
 def similar_businesses(
@@ -80,10 +66,12 @@ def similar_businesses(
     and the rest are checked exactly against the reviewer sets, so every returned
     pair is a true one.
     """
+    spark = reviews.sparkSession
     reviewers = reviews.select("business_id", "user_id").distinct()
-    sizes = reviewers.groupBy("business_id").agg(F.count(F.lit(1)).alias("size"))
-    eligible = sizes.where(F.col("size") >= min_reviewers)
-    members = reviewers.join(eligible.select("business_id"), "business_id", "left_semi")
+    sizes = reviewers.groupBy("business_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_reviewers)
+    path = run_folder(spark, "reviewer-sets")
+    reviewers.join(sizes, "business_id").write.parquet(path)
+    members = spark.read.parquet(path)
     n_hashes = bands * rows_per_band
     sig = minhash_signatures(members, n_hashes, seed)
     band_keys = F.array(
@@ -95,21 +83,15 @@ def similar_businesses(
             for b in range(bands)
         ]
     )
-    buckets = sig.select("business_id", F.explode(band_keys).alias("__b")).select(
-        "business_id", F.col("__b.band").alias("band"), F.col("__b.key").alias("key")
-    )
-    left = buckets.select(F.col("business_id").alias("business_a"), "band", "key")
-    right = buckets.select(F.col("business_id").alias("business_b"), "band", "key")
-    size_a = eligible.select(F.col("business_id").alias("business_a"), F.col("size").alias("__na"))
-    size_b = eligible.select(F.col("business_id").alias("business_b"), F.col("size").alias("__nb"))
+    buckets = sig.select("business_id", "size", F.explode(band_keys).alias("bucket"))
+    left = buckets.select("bucket", F.col("business_id").alias("business_a"), F.col("size").alias("__na"))
+    right = buckets.select("bucket", F.col("business_id").alias("business_b"), F.col("size").alias("__nb"))
     candidates = (
-        left.join(right, ["band", "key"])
+        salted_join(left, right, "bucket")
         .where(F.col("business_a") < F.col("business_b"))
-        .select("business_a", "business_b")
-        .distinct()
-        .join(size_a, "business_a")
-        .join(size_b, "business_b")
         .where(F.least("__na", "__nb") >= F.lit(threshold) * F.greatest("__na", "__nb"))
+        .drop("bucket")
+        .distinct()
     )
     members_a = members.select(F.col("business_id").alias("business_a"), "user_id")
     members_b = members.select(F.col("business_id").alias("business_b"), "user_id")

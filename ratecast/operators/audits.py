@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratecast.operators.skew import broadcast_if_small
 
 ONE_DAY_MICROS = 86_400 * 1_000_000
 # Reviews per arrival-order bucket of the late-review scan.
@@ -19,17 +18,16 @@ ROWS_PER_BUCKET = 1_000_000
 def orphan_counts(refs: DataFrame, column: str, known: DataFrame, known_column: str,
                   table: str) -> DataFrame:
     """For one referencing column: rows, rows whose id is unknown, distinct unknown ids."""
-    # References are skewed towards popular businesses; a counted, small id table is
-    # broadcast so no single task receives all references to one id.
-    ids = broadcast_if_small(
-        known.select(F.col(known_column).alias("__id")).distinct().withColumn("__known", F.lit(True))
-    )
-    joined = refs.select(F.col(column).alias("__ref")).join(ids, F.col("__ref") == F.col("__id"), "left")
+    # References are counted per id first, so a popular business joins as one row.
+    ids = known.select(F.col(known_column).alias("__id")).distinct().withColumn("__known", F.lit(True))
+    per_id = refs.groupBy(F.col(column).alias("__ref")).agg(F.count(F.lit(1)).alias("__n"))
+    joined = per_id.join(ids, F.col("__ref") == F.col("__id"), "left")
     orphan = F.col("__known").isNull()
+    zero = F.lit(0).cast("bigint")
     return joined.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(orphan, F.lit(1))).alias("n_orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col("__ref"))).alias("n_orphan_ids"),
+        F.coalesce(F.sum("__n"), zero).alias("n_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("__n"))), zero).alias("n_orphan_rows"),
+        F.count(F.when(orphan, F.col("__ref"))).alias("n_orphan_ids"),
     ).select(F.lit(table).alias("source_table"), F.lit(column).alias("source_column"), "*")
 
 
@@ -54,8 +52,8 @@ def duplicate_counts(df: DataFrame, table: str) -> DataFrame:
         F.count(F.lit(1)).alias("__c"), F.sum("__mult").alias("__m")
     )
     return per_key.agg(
-        F.sum("__m").cast("bigint").alias("n_rows"),
-        F.sum("__c").cast("bigint").alias("n_distinct_rows"),
+        F.coalesce(F.sum("__m"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("__c"), F.lit(0)).cast("bigint").alias("n_distinct_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_distinct_keys"),
         F.count(F.when(F.col("__c") >= 2, F.lit(1))).cast("bigint").alias("n_repeated_keys"),
     ).select(F.lit(table).alias("table_name"), "*")

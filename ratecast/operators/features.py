@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ratecast.functions.columns import FLAG_ATTRIBUTES
 from ratecast.operators import categories, counts, profiles, social
 from ratecast.operators.profiles import BUSINESS_PROFILE_COLUMNS, USER_PROFILE_COLUMNS
-from ratecast.operators.skew import broadcast_if_small
 from ratecast.sources.tables import COMPLIMENTS
 
 # The model's 41 inputs in slot order. BikeParking fills two slots.
@@ -117,9 +116,9 @@ def business_features_from_parts(
 def _attach(pairs: DataFrame, user_features: DataFrame, business_features: DataFrame,
             tip_sentiment: DataFrame, how: str) -> DataFrame:
     users = user_features.withColumn("__user_known", F.lit(True))
-    # The rating table is skewed towards popular businesses; a broadcast business
-    # side keeps the hottest business from landing in one join task.
-    businesses = broadcast_if_small(business_features).withColumn("__business_known", F.lit(True))
+    # Adaptive execution broadcasts the business side if its measured size allows it, and
+    # otherwise splits the partition of the most popular business.
+    businesses = business_features.withColumn("__business_known", F.lit(True))
     sentiment = tip_sentiment.select("business_id", "user_id", "tip_sentiment")
     return (
         pairs.join(users, "user_id", how)

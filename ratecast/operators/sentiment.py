@@ -17,14 +17,6 @@ from pyspark.sql import functions as F
 
 from ratecast.functions import sentiment as S
 
-# A lexicon up to this many rows is broadcast to every task; a larger one is joined
-# by a shuffle on the token.
-LEXICON_BROADCAST_ROWS = 2_000_000
-
-
-def _row_count_at_most(df: DataFrame, limit: int) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
 
 def _token_structs(words: F.Column, lowers: F.Column, cap_diff: F.Column, but_pos: F.Column) -> F.Column:
     """For each word: lower form, whether it scores, and its rule modifiers."""
@@ -108,8 +100,6 @@ def text_sentiment(
     )
 
     lex = lexicon.select(F.col("token").alias("__token"), F.col("valence").cast("double").alias("__valence"))
-    if _row_count_at_most(lexicon, LEXICON_BROADCAST_ROWS):
-        lex = F.broadcast(lex)
     joined = tokens.join(lex, F.col("__t.lower") == F.col("__token"), "left")
 
     v = F.col("__valence")

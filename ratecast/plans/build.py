@@ -16,6 +16,7 @@ from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratecast.operators import features as FE
 from ratecast.operators import sentiment as SE
@@ -38,6 +39,7 @@ class Build:
         label: str = "build",
         folder: str | None = None,
         reuse: bool = False,
+        pairs: DataFrame | None = None,
     ):
         self.spark = spark
         self.src = Sources(spark, data_dir)
@@ -45,6 +47,7 @@ class Build:
         self._folder = folder
         self._label = label
         self.reuse = reuse
+        self._pairs = pairs
 
     @property
     def folder(self) -> str:
@@ -101,7 +104,11 @@ class Build:
 
     @cached_property
     def holdout_rows(self) -> DataFrame:
-        return I.holdout_rows(self.src.holdout)
+        """The pairs to score: those given, else the holdout table; ``stars`` may be missing."""
+        pairs = self.src.holdout if self._pairs is None else self._pairs
+        if "stars" not in pairs.columns:
+            pairs = pairs.withColumn("stars", F.lit(None).cast("double"))
+        return I.holdout_rows(pairs)
 
     # Feature tables.
     @cached_property
@@ -133,7 +140,6 @@ class Build:
 
     @cached_property
     def holdout_matrix(self) -> DataFrame:
-        return self.keep(
-            "holdout_matrix",
-            FE.scoring_matrix(self.holdout_rows, self.user_features, self.business_features, self.tip_sentiment),
-        )
+        matrix = FE.scoring_matrix(self.holdout_rows, self.user_features, self.business_features, self.tip_sentiment)
+        # The pairs are no input of the model: a folder shared by jobs must not keep them.
+        return matrix if self.reuse else self.keep("holdout_matrix", matrix)

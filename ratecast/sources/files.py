@@ -2,9 +2,7 @@
 
 Predictions are written as CSV with the header ``user_id, business_id, prediction``
 (a space after each comma). Spark writes one part file per task, each starting with
-that header; reading with ``header=True`` skips it in every part. ``single_file``
-collapses the output to one ordered part, which routes all rows through one task
-and is only meant for small outputs.
+that header; reading with ``header=True`` skips it in every part.
 """
 
 from __future__ import annotations
@@ -28,15 +26,13 @@ _CSV_OPTIONS = {
 }
 
 
-def write_predictions_csv(predictions: DataFrame, path: str, overwrite: bool = True, single_file: bool = False) -> None:
+def write_predictions_csv(predictions: DataFrame, path: str, overwrite: bool = True) -> None:
     """Write ``user_id, business_id, prediction`` rows as CSV with the project's header."""
     out = predictions.select(
         F.col("user_id").alias(PREDICTION_HEADER[0]),
         F.col("business_id").alias(PREDICTION_HEADER[1]),
         F.col("prediction").cast("double").alias(PREDICTION_HEADER[2]),
     )
-    if single_file:
-        out = out.coalesce(1)
     (
         out.write.mode("overwrite" if overwrite else "errorifexists")
         .options(**_CSV_OPTIONS)

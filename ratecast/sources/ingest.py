@@ -44,12 +44,11 @@ def unique_reviews(reviews: DataFrame) -> DataFrame:
 
 def split_reviews(reviews: DataFrame) -> Split:
     """Unique reviews, with null or out-of-range stars set aside."""
-    unique = unique_reviews(reviews)
-    ok = valid_stars("stars")
-    bad = unique.where(~ok).withColumn(
+    ok = valid_stars("stars")  # copies are equal, so each part can drop its own
+    bad = unique_reviews(reviews.where(~ok)).withColumn(
         "reason", F.when(F.col("stars").isNull(), F.lit("null stars")).otherwise(F.lit("stars outside [1, 5]"))
     )
-    return Split(unique.where(ok), bad)
+    return Split(unique_reviews(reviews.where(ok)), bad)
 
 
 def unique_tips(tips: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Structured Streaming jobs over folders where source files arrive.
 
 Every job reads its source folder with ``readStream`` (new Parquet files become new
-micro-batches), keeps its running state in Spark's state store under
-``checkpoint_dir``, and commits each micro-batch's changed rows to a keyed table
+micro-batches), keeps its progress under ``checkpoint_dir``, and commits each micro-batch's changed rows to a keyed table
 (``ratecast.streaming.tables``). A restart with the same checkpoint resumes after
 the last committed batch, so rows are neither lost nor counted twice.
 
@@ -24,14 +23,17 @@ from ratecast.operators import features as FE
 from ratecast.operators import model as M
 from ratecast.operators import sentiment as SE
 from ratecast.sources.tables import SCHEMAS, schema_of
-from ratecast.streaming.tables import commit_batch, read_batches, read_latest
+from ratecast.streaming.tables import BATCH_COLUMN, commit_batch, compact, latest_rows, read_batches, read_latest
 
-# Rows of the review stream may arrive this long after newer dates were seen.
-REVIEW_LATENESS = "130 days"
+# Keyed tables are merged into a snapshot after every so many micro-batches.
+COMPACT_EVERY = 50
 
 
-def source_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` arriving under ``source`` (a folder or glob)."""
+def source_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``table`` arriving under ``source`` (a folder or glob).
+
+    A micro-batch takes all files that have arrived, or ``max_files_per_trigger``.
+    """
     reader = spark.readStream.schema(schema_of(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -42,14 +44,21 @@ def run_into_table(
     stream: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    output_mode: str = "update",
-    transform: Callable[[DataFrame], DataFrame] | None = None,
+    output_mode: str = "append",
+    transform: Callable[[DataFrame, int], DataFrame] | None = None,
     available_now: bool = True,
+    merge: tuple[str, list[str], str | None] | None = None,
 ) -> StreamingQuery:
-    """Commit every micro-batch of ``stream`` (optionally transformed) to ``table_dir``."""
+    """Commit every micro-batch of ``stream`` (optionally transformed) to ``table_dir``.
+
+    ``merge`` gives schema, keys and order of a keyed table. It is then compacted every
+    ``COMPACT_EVERY`` batches, so that reading it never needs more folders than that.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(transform(batch) if transform else batch, table_dir, batch_id)
+        commit_batch(transform(batch, batch_id) if transform else batch, table_dir, batch_id)
+        if merge and batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact(batch.sparkSession, table_dir, *merge)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir).foreachBatch(each)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
@@ -60,23 +69,29 @@ def run_into_table(
     return query
 
 
-def _latest_per_key(stream: DataFrame, keys: list[str], order: str = "ingest_seq") -> DataFrame:
-    rest = [c for c in stream.columns if c not in keys]
-    return stream.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("__r")).select(
-        *keys, *[F.col("__r")[c].alias(c) for c in rest]
-    )
+def _latest_per_key(keys: list[str], order: str = "ingest_seq") -> Callable[[DataFrame, int], DataFrame]:
+    """Keep each key's newest row of a batch; readers merge batches by the same order, so no state is held."""
+
+    def latest(batch: DataFrame, batch_id: int) -> DataFrame:
+        rest = [c for c in batch.columns if c not in keys]
+        newest = batch.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("__r"))
+        return newest.select(*[c if c in keys else F.col("__r")[c].alias(c) for c in batch.columns])
+
+    return latest
 
 
 # Keyed upserts -------------------------------------------------------------------
 
 def upsert_records(
     spark: SparkSession, source: str, table: str, key: str, table_dir: str, checkpoint_dir: str,
-    available_now: bool = True,
+    available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the highest-ingest_seq record of each key; replays and copies change nothing."""
-    stream = source_stream(spark, source, table)
-    latest = _latest_per_key(stream, [key]).select(*stream.columns)
-    return run_into_table(latest, table_dir, checkpoint_dir, "update", available_now=available_now)
+    stream = source_stream(spark, source, table, max_files_per_trigger)
+    return run_into_table(
+        stream, table_dir, checkpoint_dir, transform=_latest_per_key([key]), available_now=available_now,
+        merge=(SCHEMAS[table], [key], "ingest_seq"),
+    )
 
 
 def read_upserted(spark: SparkSession, table: str, key: str, table_dir: str) -> DataFrame:
@@ -89,21 +104,26 @@ REVIEW_COUNTS_SCHEMA = "business_id string, n_reviews bigint, last_review_date t
 
 
 def business_review_counts(
-    spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Distinct reviews and the latest review date per business, copies counted once."""
-    reviews = source_stream(spark, source, "reviews").dropDuplicates(["review_id"])
+    reviews = source_stream(spark, source, "reviews", max_files_per_trigger).dropDuplicates(["review_id"])
     counts = reviews.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.max("date").alias("last_review_date")
     )
-    return run_into_table(counts, table_dir, checkpoint_dir, "update", available_now=available_now)
+    return run_into_table(
+        counts, table_dir, checkpoint_dir, "update", available_now=available_now,
+        merge=(REVIEW_COUNTS_SCHEMA, ["business_id"], None),
+    )
 
 
 def read_business_review_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_latest(spark, table_dir, REVIEW_COUNTS_SCHEMA, ["business_id"])
 
 
-DAILY_SCHEMA = "business_id string, day date, n_reviews bigint, mean_stars double"
+DAILY_SCHEMA = "business_id string, day date, n_reviews bigint, sum_stars double, n_stars bigint"
+SEEN_SCHEMA = "review_id string, day date"
 
 
 def utc_day(ts: F.Column) -> F.Column:
@@ -113,41 +133,59 @@ def utc_day(ts: F.Column) -> F.Column:
 
 def daily_review_counts(
     spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, available_now: bool = True,
-    lateness: str = REVIEW_LATENESS,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Reviews and mean stars per business and UTC day; late rows update their own day.
+    """Reviews and mean stars per business and UTC day; however late, a row updates its own day.
 
-    The watermark trails the newest date by ``lateness``, which bounds the state of
-    both the copy filter and the day windows; rows later than that are dropped.
+    The ids of counted reviews are kept in a table beside the totals. Copies have the same
+    date, so a batch is compared only with the range of days it touches, and then adds to
+    the totals of its own businesses and days. A replayed batch looks at earlier batches
+    only and so gives the same totals again.
     """
-    reviews = (
-        source_stream(spark, source, "reviews")
-        .withWatermark("date", lateness)
-        .dropDuplicatesWithinWatermark(["review_id"])
-    )
-    daily = reviews.groupBy("business_id", F.window("date", "1 day").alias("__w")).agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars")
-    )
-    out = daily.select("business_id", utc_day(F.col("__w.start")).alias("day"), "n_reviews", "mean_stars")
-    return run_into_table(out, table_dir, checkpoint_dir, "update", available_now=available_now)
+    seen_dir = f"{table_dir.rstrip('/')}/seen"
+
+    def add(batch: DataFrame, batch_id: int) -> DataFrame:
+        session = batch.sparkSession
+        earlier = F.col(BATCH_COLUMN) < batch_id
+        rows = batch.select("review_id", "business_id", "stars", utc_day(F.col("date")).alias("day")).dropDuplicates(["review_id"])
+        first, last = rows.agg(F.min("day"), F.max("day")).first()
+        seen = read_batches(session, seen_dir, SEEN_SCHEMA).where(earlier & F.col("day").between(first, last))
+        new = rows.join(seen, ["day", "review_id"], "left_anti")
+        commit_batch(new.select("review_id", "day"), seen_dir, batch_id)
+        added = new.groupBy("business_id", "day").agg(
+            F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("stars"), F.lit(0.0)).alias("s"), F.count("stars").alias("k")
+        )
+        before = latest_rows(read_batches(session, table_dir, DAILY_SCHEMA).where(earlier), ["business_id", "day"])
+        return added.join(before, ["business_id", "day"], "left").select(
+            "business_id", "day",
+            *[(F.coalesce(total, F.lit(0)) + F.col(part)).alias(total)
+              for total, part in (("n_reviews", "n"), ("sum_stars", "s"), ("n_stars", "k"))],
+        )
+
+    reviews = source_stream(spark, source, "reviews", max_files_per_trigger)
+    return run_into_table(reviews, table_dir, checkpoint_dir, transform=add, available_now=available_now)
 
 
 def read_daily_review_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_latest(spark, table_dir, DAILY_SCHEMA, ["business_id", "day"])
+    totals = read_latest(spark, table_dir, DAILY_SCHEMA, ["business_id", "day"])
+    return totals.select("business_id", "day", "n_reviews", F.try_divide("sum_stars", "n_stars").alias("mean_stars"))
 
 
 CHECKIN_SCHEMA = "business_id string, checkin_total bigint, ingest_seq bigint"
 
 
 def checkin_totals(
-    spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Check-in total of each business's newest record; older records are replaced."""
-    records = source_stream(spark, source, "checkins").select(
+    records = source_stream(spark, source, "checkins", max_files_per_trigger).select(
         "business_id", map_value_sum("time").alias("checkin_total"), "ingest_seq"
     )
-    latest = _latest_per_key(records, ["business_id"])
-    return run_into_table(latest, table_dir, checkpoint_dir, "update", available_now=available_now)
+    return run_into_table(
+        records, table_dir, checkpoint_dir, transform=_latest_per_key(["business_id"]), available_now=available_now,
+        merge=(CHECKIN_SCHEMA, ["business_id"], "ingest_seq"),
+    )
 
 
 def read_checkin_totals(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -162,16 +200,20 @@ TIP_SENTIMENT_SCHEMA = "business_id string, user_id string, ingest_seq bigint, t
 def tip_sentiment(
     spark: SparkSession, source: str, lexicon: DataFrame, table_dir: str, checkpoint_dir: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Sentiment of the newest tip of each (business, user) pair, rescored when it changes."""
-    tips = source_stream(spark, source, "tips").select("business_id", "user_id", "text", "ingest_seq")
-    latest = _latest_per_key(tips, ["business_id", "user_id"])
+    tips = source_stream(spark, source, "tips", max_files_per_trigger).select("business_id", "user_id", "text", "ingest_seq")
+    latest = _latest_per_key(["business_id", "user_id"])
 
-    def score(batch: DataFrame) -> DataFrame:
-        scored = SE.text_sentiment(batch, lexicon, ["business_id", "user_id", "ingest_seq"], "text", "tip_sentiment")
+    def score(batch: DataFrame, batch_id: int) -> DataFrame:
+        scored = SE.text_sentiment(latest(batch, batch_id), lexicon, ["business_id", "user_id", "ingest_seq"], "text", "tip_sentiment")
         return scored.select("business_id", "user_id", "ingest_seq", "tip_sentiment")
 
-    return run_into_table(latest, table_dir, checkpoint_dir, "update", transform=score, available_now=available_now)
+    return run_into_table(
+        tips, table_dir, checkpoint_dir, transform=score, available_now=available_now,
+        merge=(TIP_SENTIMENT_SCHEMA, ["business_id", "user_id"], "ingest_seq"),
+    )
 
 
 def read_tip_sentiment(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -194,15 +236,17 @@ def holdout_scoring(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Score arriving pairs with a loaded model and append one prediction per row."""
-    pairs = source_stream(spark, source, "holdout").where(not_header_row())
+    pairs = source_stream(spark, source, "holdout", max_files_per_trigger).where(not_header_row())
 
-    def score(batch: DataFrame) -> DataFrame:
-        matrix = FE.scoring_matrix(batch, user_features, business_features, pair_sentiment)
+    def score(batch: DataFrame, batch_id: int) -> DataFrame:
+        users = user_features.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        matrix = FE.scoring_matrix(batch, users, business_features, pair_sentiment)
         return M.score(model, matrix, fallback).select("user_id", "business_id", "is_cold", "prediction")
 
-    return run_into_table(pairs, table_dir, checkpoint_dir, "append", transform=score, available_now=available_now)
+    return run_into_table(pairs, table_dir, checkpoint_dir, transform=score, available_now=available_now)
 
 
 def read_scored(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -96,15 +96,14 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     return spark.read.schema(full).parquet(*paths)
 
 
-def read_latest(spark: SparkSession, table_dir: str, schema: str, keys: list[str], order: str | None = None) -> DataFrame:
-    """The table as of the last committed batch: newest row per key.
-
-    Rows are ordered by ``order`` (for example ``ingest_seq``) when given, then by
-    batch; without ``order`` the last batch wins.
-    """
-    rows = read_batches(spark, table_dir, schema)
+def latest_rows(rows: DataFrame, keys: list[str], order: str | None = None) -> DataFrame:
+    """Newest row per key of rows with batch ids, ordered by ``order`` when given, then by batch."""
     ordered = F.struct(F.col(order), F.col(BATCH_COLUMN)) if order else F.col(BATCH_COLUMN)
     rest = [c for c in rows.columns if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), ordered).alias("__r"))
-    out = latest.select(*keys, *[F.col("__r")[c].alias(c) for c in rest if c != BATCH_COLUMN])
-    return out.select(*[c for c in rows.columns if c != BATCH_COLUMN])
+    return latest.select(*[c if c in keys else F.col("__r")[c].alias(c) for c in rows.columns if c != BATCH_COLUMN])
+
+
+def read_latest(spark: SparkSession, table_dir: str, schema: str, keys: list[str], order: str | None = None) -> DataFrame:
+    """The table as of the last committed batch: newest row per key (see ``latest_rows``)."""
+    return latest_rows(read_batches(spark, table_dir, schema), keys, order)
