@@ -89,3 +89,28 @@ def test_salted_pairs_equal_plain_self_join(spark, medium_dir):
     salted = co_rated_pairs(r, chunk_rows=7)
     assert plain.count() == salted.count()
     assert plain.exceptAll(salted).count() == 0
+
+
+def test_salted_join_cuts_either_side(spark):
+    from ratecast.operators.skew import salted_join
+
+    few = spark.createDataFrame([("hot", i) for i in range(3)] + [("cold", 9)], "k string, a int")
+    many = spark.range(4000).selectExpr("if(id = 0, 'cold', 'hot') k", "id b")
+    for left, right in ((few, many), (many, few)):
+        got = salted_join(left, right, "k", chunk_rows=20)
+        want = left.join(right, "k").select(got.columns)
+        assert got.count() == want.count() == 3 * 3999 + 1
+        assert got.exceptAll(want).count() == 0
+
+
+def test_restricted_pairs_hold_every_pair_of_a_target(spark, medium_dir):
+    from ratecast.operators.collaborative import averaged_ratings, co_rated_pairs
+    from ratecast.sources.tables import read_table
+
+    r = averaged_ratings(I.valid_ratings(read_table(spark, medium_dir, "ratings")))
+    targets = r.select("business_id").distinct().orderBy("business_id").limit(30)
+    ids = [t.business_id for t in targets.collect()]
+    every = co_rated_pairs(r)
+    want = every.where(every.business_a.isin(ids) | every.business_b.isin(ids))
+    got = co_rated_pairs(r, targets=targets)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0

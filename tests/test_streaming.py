@@ -62,7 +62,7 @@ def test_daily_counts_take_late_rows_into_their_day(spark, area):
     day1, day200 = dt.datetime(2020, 1, 1, 23, 30), dt.datetime(2020, 7, 19, 8)
     _write(spark, "reviews", [_review("r1", "x", 4.0, day1, 1), _review("r2", "x", 2.0, day200, 2)], f"{src}/s000")
     jobs.daily_review_counts(spark, glob, table, ckpt)
-    late = day200 - dt.timedelta(days=100)
+    late = day200 - dt.timedelta(days=199)
     _write(spark, "reviews", [_review("r3", "x", 5.0, late, 3), _review("r2", "x", 2.0, day200, 2)], f"{src}/s001")
     jobs.daily_review_counts(spark, glob, table, ckpt)
     got = {(r.business_id, r.day): (r.n_reviews, r.mean_stars)
@@ -97,3 +97,15 @@ def test_compaction_keeps_the_table(spark, area):
     assert len(committed_paths(spark, table)) == 2  # the snapshot and the batch after it
     got = {r.user_id: r.ingest_seq for r in jobs.read_upserted(spark, "users", "user_id", table).collect()}
     assert got == {"a": 5, "b": 2}
+
+
+def test_many_batches_are_read_from_few_folders(spark, area, monkeypatch):
+    from ratecast.streaming.tables import committed_paths
+
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 4)
+    src, table, ckpt = f"{area}/src", f"{area}/table", f"{area}/ckpt"
+    for i in range(9):
+        _write(spark, "checkins", [("b", {"Mon-1": i}, i)], f"{src}/s{i:03d}")
+    jobs.checkin_totals(spark, f"{src}/s*/*.parquet", table, ckpt, max_files_per_trigger=1)
+    assert len(committed_paths(spark, table)) <= 4
+    assert [r.checkin_total for r in jobs.read_checkin_totals(spark, table).collect()] == [8]
