@@ -11,13 +11,14 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LINES = 3
 
 
 def _windows(docs: DataFrame) -> DataFrame:
     """``(doc_id, at, a, b)``: each window's first line and two hashes of its text."""
-    lines = docs.select("doc_id", F.transform(F.split("text", "\n"), F.trim).alias("lines")).where(F.size("lines") >= LINES)
+    lines = docs.select("doc_id", F.transform(F.split("text", "\n"), lambda line: F.trim(line)).alias("lines")).where(F.size("lines") >= LINES)
     window = lambda at: F.struct(
         F.xxhash64(F.slice("lines", at, LINES)).alias("a"), F.hash(F.slice("lines", at, LINES)).alias("b")
     )
@@ -25,7 +26,7 @@ def _windows(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", F.posexplode(hashes).alias("at", "hash")).select("doc_id", "at", "hash.*")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _without(text: pd.Series, starts: pd.Series) -> pd.Series:
     """Texts without the lines that windows beginning at ``starts`` cover."""
 
