@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,19 +64,19 @@ def late_reviews(unique_reviews: DataFrame, rows_per_bucket: int = ROWS_PER_BUCK
     """Reviews whose date is more than a day before the newest date of earlier arrivals.
 
     The running maximum over arrival order is computed in two levels so no task sees
-    the whole table: reviews are cut into ranges of ingest_seq, each range takes a
-    running maximum of its own, and a prefix maximum over the (few) range maxima
-    supplies what earlier ranges had seen.
+    the whole table: reviews are cut into ranges of ingest_seq with about equally many
+    rows, each range takes a running maximum of its own, and a prefix maximum over the
+    (few) range maxima supplies what earlier ranges had seen.
     """
-    r = unique_reviews.select("review_id", "business_id", "date", "ingest_seq")
-    stats = r.agg(F.min("ingest_seq"), F.max("ingest_seq"), F.count(F.lit(1))).first()
-    lo, hi, n = stats[0], stats[1], stats[2]
-    if not n:
-        return r.select("review_id", "business_id", "date", F.col("date").alias("watermark"), "ingest_seq",
-                        F.lit(0).cast("bigint").alias("lag_seconds")).limit(0)
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / n_buckets))
-    bucketed = r.withColumn("__bucket", F.floor((F.col("ingest_seq") - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    r = unique_reviews.select("review_id", "business_id", "date", "ingest_seq").where("ingest_seq is not null")
+    n_buckets = max(1, math.ceil(r.count() / rows_per_bucket))
+    shares = [i / n_buckets for i in range(1, n_buckets)]
+    cuts = sorted(set(r.approxQuantile("ingest_seq", shares, 0.25 / n_buckets))) if shares else []
+    splits = [-math.inf, *cuts, math.inf]
+    if len(splits) > 2:
+        bucketed = Bucketizer(splits=splits, inputCol="ingest_seq", outputCol="__bucket").transform(r)
+    else:
+        bucketed = r.withColumn("__bucket", F.lit(0.0))
     range_max = bucketed.groupBy("__bucket").agg(F.max("date").alias("__bmax"))
     before = range_max.select(
         "__bucket",

@@ -36,13 +36,13 @@ def _zero_if_missing(name: str) -> F.Column:
     return F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name)
 
 
-def user_feature_table(latest_users: DataFrame, reviews: DataFrame, unique_tips: DataFrame) -> DataFrame:
+def user_feature_table(latest_users: DataFrame, reviews: DataFrame, tips: DataFrame) -> DataFrame:
     """One row per user: profile, compliments, review count and friend tip overlap."""
     prof = latest_users.select(
         "user_id", *profiles.user_profile_columns(), *profiles.user_compliment_columns()
     )
     review_counts = counts.user_review_count(reviews)
-    overlap = social.friend_tip_overlap(latest_users, unique_tips)
+    overlap = social.friend_tip_overlap(latest_users, tips)
     return (
         prof.join(review_counts, "user_id", "left")
         .join(overlap, "user_id", "left")

@@ -17,9 +17,9 @@ from ratecast.operators.ranking import global_position
 from ratecast.operators.skew import salted_join
 
 
-def last_tip_business(unique_tips: DataFrame) -> DataFrame:
-    """The business of each user's latest tip (highest ingest_seq, not date)."""
-    return unique_tips.groupBy("user_id").agg(F.max_by("business_id", "ingest_seq").alias("business_id"))
+def last_tip_business(tips: DataFrame) -> DataFrame:
+    """The business of each user's latest tip (highest ingest_seq, not date); copies don't matter."""
+    return tips.groupBy("user_id").agg(F.max_by("business_id", "ingest_seq").alias("business_id"))
 
 
 def friend_entries(latest_users: DataFrame) -> DataFrame:
@@ -46,12 +46,12 @@ def friend_edges(latest_users: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def friend_tip_overlap(latest_users: DataFrame, unique_tips: DataFrame) -> DataFrame:
+def friend_tip_overlap(latest_users: DataFrame, tips: DataFrame) -> DataFrame:
     """Per user, the friend entries whose latest-tipped business equals the user's own.
 
     Repeats and the user's own id count as entries; users without tips get 0.
     """
-    last = last_tip_business(unique_tips)
+    last = last_tip_business(tips)
     tipped = latest_users.select("user_id", "friends").join(
         last.withColumnRenamed("business_id", "__biz"), "user_id"
     )
@@ -72,14 +72,14 @@ def users_by_friend_overlap(overlap: DataFrame) -> DataFrame:
     )
 
 
-def friend_shared_business_count(latest_users: DataFrame, unique_tips: DataFrame) -> DataFrame:
+def friend_shared_business_count(latest_users: DataFrame, tips: DataFrame) -> DataFrame:
     """Per user, the friend entries that tipped at least one business the user also tipped.
 
     The join runs from the friend edges (only users and friends who tipped at all)
     through the user's tipped businesses to a membership test on (friend, business),
     so it never pairs up all tippers of one popular business.
     """
-    tipped = unique_tips.select("user_id", "business_id").distinct()
+    tipped = tips.select("user_id", "business_id").distinct()
     tippers = tipped.select("user_id").distinct()
     entries = friend_entries(latest_users).join(tippers, "user_id", "left_semi")
     edges = (

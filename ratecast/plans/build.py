@@ -114,7 +114,7 @@ class Build:
     @cached_property
     def user_features(self) -> DataFrame:
         return self.keep(
-            "user_features", FE.user_feature_table(self.latest_users, self.src.reviews, self.unique_tips)
+            "user_features", FE.user_feature_table(self.latest_users, self.src.reviews, self.src.tips)
         )
 
     @cached_property

@@ -67,7 +67,7 @@ def write_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
     preds, _ = _clamped(b)
     rows = b.holdout_rows.select("user_id", "business_id").join(preds, ["user_id", "business_id"], "left")
     path = out_dir or f"{run_folder(spark, 'predictions')}/predictions.csv"
-    write_predictions_csv(rows, path, overwrite=True)
+    write_predictions_csv(rows, path)
     back = read_predictions_csv(spark, path)
     if not same_rows(rows.select("user_id", "business_id", "prediction"), back):
         raise RuntimeError(f"prediction file {path} does not hold the written rows")

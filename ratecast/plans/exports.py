@@ -101,5 +101,5 @@ def score_pairs_file(spark: SparkSession, data_dir: str, pairs: DataFrame | None
     out = out_dir or run_folder(spark, "pairs")
     scored = predict_ratings(spark, data_dir, pairs=pairs).select("user_id", "business_id", "is_cold", "prediction")
     scored = write_and_read(scored, f"{out}/scored")
-    write_predictions_csv(scored, f"{out}/predictions.csv", overwrite=False)
+    write_predictions_csv(scored, f"{out}/predictions.csv")
     return scored

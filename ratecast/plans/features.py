@@ -77,17 +77,17 @@ def category_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_tip_business(spark: SparkSession, data_dir: str) -> DataFrame:
-    return social.last_tip_business(Build(spark, data_dir).unique_tips)
+    return social.last_tip_business(Build(spark, data_dir).src.tips)
 
 
 def friend_tip_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Build(spark, data_dir)
-    return social.friend_tip_overlap(b.latest_users, b.unique_tips)
+    return social.friend_tip_overlap(b.latest_users, b.src.tips)
 
 
 def users_by_friend_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Build(spark, data_dir)
-    return social.users_by_friend_overlap(social.friend_tip_overlap(b.latest_users, b.unique_tips))
+    return social.users_by_friend_overlap(social.friend_tip_overlap(b.latest_users, b.src.tips))
 
 
 def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friend_shared_business_count(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Build(spark, data_dir)
-    return social.friend_shared_business_count(b.latest_users, b.unique_tips)
+    return social.friend_shared_business_count(b.latest_users, b.src.tips)
 
 
 def text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

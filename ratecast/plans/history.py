@@ -1,10 +1,12 @@
-"""What was known before each review: earlier reviews of its user and its business."""
+"""What was known before each review, and how well that foretells its stars."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratecast.functions.columns import clamp_stars
+from ratecast.operators.model import TreeParams, fit_rating_model
 from ratecast.plans.build import Build, write_and_read
 from ratecast.session import run_folder
 from ratecast.sources import ingest as I
@@ -34,3 +36,30 @@ def rating_history_features(spark: SparkSession, data_dir: str, out_dir: str | N
     raw = Build(spark, data_dir).src.reviews.select("review_id", "user_id", "business_id", "date", "stars")
     found = earlier_ratings(earlier_ratings(I.split_reviews(raw).valid, "user_id", "user"), "business_id", "business")
     return write_and_read(found, out_dir or run_folder(spark, "rating-history"))
+
+
+HISTORY_FEATURES = ("user_reviews", "user_mean_stars", "business_reviews", "business_mean_stars")
+BACKTEST_TREES = TreeParams(rounds=20, learning_rate=0.2, max_depth=4)
+
+
+def future_ratings_backtest(spark: SparkSession, data_dir: str, params: TreeParams = BACKTEST_TREES) -> DataFrame:
+    """Error of trees trained on all earlier years over the reviews of the latest calendar year (UTC).
+
+    One row, beside the error of the earlier reviews' mean stars; none without earlier reviews.
+    A user or business without earlier reviews has 0 for its mean stars, which no mean can be.
+    """
+    year = F.year(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("date") / 86_400).cast("int")))
+    rows = rating_history_features(spark, data_dir).select(
+        year.alias("year"), F.col("stars").alias("label"), *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in HISTORY_FEATURES]
+    )
+    schema = "test_year int, n_train bigint, n_test bigint, baseline_rmse double, rmse double"
+    latest = rows.agg(F.max("year")).first()[0]
+    past = rows.where(F.col("year") < latest)
+    n_train, mean = past.agg(F.count(F.lit(1)), F.avg("label")).first()
+    if not n_train:
+        return spark.createDataFrame([], schema)
+    model = fit_rating_model(past, params, HISTORY_FEATURES)
+    error = lambda guess: F.sqrt(F.avg(F.pow(F.col("label") - guess, 2)))
+    tested = model.transform(rows.where(F.col("year") == latest))
+    found = tested.agg(F.count(F.lit(1)), error(F.lit(mean)), error(clamp_stars("prediction"))).first()
+    return spark.createDataFrame([(latest, n_train, *found)], schema)

@@ -26,15 +26,15 @@ _CSV_OPTIONS = {
 }
 
 
-def write_predictions_csv(predictions: DataFrame, path: str, overwrite: bool = True) -> None:
-    """Write ``user_id, business_id, prediction`` rows as CSV with the project's header."""
+def write_predictions_csv(predictions: DataFrame, path: str) -> None:
+    """Write ``user_id, business_id, prediction`` rows as CSV with the project's header to a new folder."""
     out = predictions.select(
         F.col("user_id").alias(PREDICTION_HEADER[0]),
         F.col("business_id").alias(PREDICTION_HEADER[1]),
         F.col("prediction").cast("double").alias(PREDICTION_HEADER[2]),
     )
     (
-        out.write.mode("overwrite" if overwrite else "errorifexists")
+        out.write.mode("errorifexists")
         .options(**_CSV_OPTIONS)
         .option("header", "true")
         .csv(path)
