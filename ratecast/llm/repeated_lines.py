@@ -1,48 +1,134 @@
-"""Removes passages that repeat across a corpus, by windows of three lines.
+"""Removes passages that repeat across a corpus, by windows of lines and sentences.
 
-Every three consecutive lines of a document are hashed. Of a window that occurs more than
-once, the first occurrence stays (smallest ``doc_id``, then line); later ones are removed.
-Windows overlap, so a longer passage goes as a whole: a line goes if any removed window
-covers it.
+Lines are cut into sentences. From each sentence on, and back from the end of each, the
+shortest run of more than fifty words is a window; so are three consecutive lines of fewer
+words, and a whole text that has neither. Of a window that occurs more than once, the first
+occurrence stays (smallest ``doc_id``, then place); later ones are removed. Windows overlap,
+so a longer passage goes as a whole: a sentence goes if any removed window covers it.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LINES = 3
+LINES, WORDS = 3, 50
+#: Texts whose windows are built at once.
+CHUNK = 500
+
+_SENTENCE_END = re.compile(r"[.!?。！？][\"'”’)]*(?: +|(?<=[。！？]))(?=[^\n])")
+#: Odd numbers, so that they have inverses modulo 2^64: one for each hash of a window.
+_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+
+
+def _sentences(line: str) -> list[str]:
+    """The sentences of ``line`` with the spaces after them; a line without text is one."""
+    ends = [m.end() for m in _SENTENCE_END.finditer(line)]
+    return [line[a:b] for a, b in zip([0, *ends], [*ends, len(line)], strict=True) if b > a] if ends else [line]
+
+
+def _places(count: np.ndarray, line_at: np.ndarray, first_line: np.ndarray) -> np.ndarray:
+    """First sentence and end of each window, by the words of each sentence and where lines and texts begin."""
+    total = np.concatenate([[0], np.cumsum(count)])
+    text_at = line_at[first_line]
+    text_of = np.repeat(np.arange(len(text_at) - 1), np.diff(text_at))
+    filled = np.flatnonzero(count)
+    ends = np.searchsorted(total, total[filled] + WORDS, side="right")
+    starts = np.searchsorted(total, total[filled + 1] - WORDS) - 1
+    runs = np.concatenate([np.stack([filled, ends], axis=1)[ends <= len(count)], np.stack([starts, filled + 1], axis=1)[starts >= 0]])
+    runs = runs[text_of[runs[:, 0]] == text_of[runs[:, 1] - 1]]
+
+    lines = np.stack([line_at[:-LINES], line_at[LINES:]], axis=1)
+    lines = lines[text_of[lines[:, 0]] == text_of[lines[:, 1] - 1]]
+    lines = lines[total[lines[:, 1]] - total[lines[:, 0]] <= WORDS]
+    whole = np.stack([text_at[:-1], text_at[1:]], axis=1)
+    words = total[whole[:, 1]] - total[whole[:, 0]]
+    whole = whole[(np.diff(first_line) < LINES) & (words > 0) & (words <= WORDS)]
+    found = np.concatenate([runs, lines, whole])
+    found = np.unique((found[:, 0] << 32) | found[:, 1])
+    return np.stack([found >> 32, found & 0xFFFFFFFF], axis=1)
+
+
+def _windows_of(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """The text of each window, its first sentence and end there, and two hashes of its words."""
+    count, digests, line_at, first_line = [], [], [], []
+    for text in texts:
+        first_line.append(len(line_at))
+        for line in text.split("\n"):
+            line_at.append(len(count))
+            for sentence in _sentences(line):
+                words = sentence.split()
+                count.append(len(words))
+                digests.append(xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace")))
+    first_line.append(len(line_at))
+    line_at.append(len(count))
+    count, line_at, first_line = (np.array(x, np.int64) for x in (count, line_at, first_line))
+    places = _places(count, line_at, first_line)
+    at, end = places.T
+
+    # A window's hash is a polynomial of those of its sentences, from sums over all before.
+    halves = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2) * (count > 0).astype(np.uint64)[:, None]
+    power = np.concatenate([[0], np.cumsum(count > 0)])
+    hashes = []
+    for half, base in zip(halves.T, _BASES, strict=True):
+        up, down = (np.cumprod(np.array([1] + [b] * int(power[-1]), np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(half * up[power[:-1]])])
+        hashes.append((sums[end] - sums[at]) * down[power[at]])
+    text_at = line_at[first_line]
+    owner = np.searchsorted(text_at, at, side="right") - 1
+    return owner, at - text_at[owner], end - text_at[owner], hashes[0].view(np.int64), (hashes[1] >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """``(doc_id, at, a, b)``: each window's first line and two hashes of its text."""
-    lines = docs.select("doc_id", F.transform(F.split("text", "\n"), lambda line: F.trim(line)).alias("lines")).where(F.size("lines") >= LINES)
-    window = lambda at: F.struct(
-        F.xxhash64(F.slice("lines", at, LINES)).alias("a"), F.hash(F.slice("lines", at, LINES)).alias("b")
-    )
-    hashes = F.transform(F.sequence(F.lit(1), F.size("lines") - (LINES - 1)), window)
-    return lines.select("doc_id", F.posexplode(hashes).alias("at", "hash")).select("doc_id", "at", "hash.*")
+    """``(doc_id, at, end, a, b)``: the sentences of each window and two hashes of its text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), CHUNK):
+                part = batch.slice(start, CHUNK)
+                owner, at, end, a, b = _windows_of(part.column(1).to_pylist())
+                columns = [pa.array(at.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(a), pa.array(b)]
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), *columns], ["doc_id", "at", "end", "a", "b"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.where("text <> ''").mapInArrow(run, f"doc_id {kind}, at int, end int, a bigint, b int")
 
 
 @F.pandas_udf(T.StringType())
-def _without(text: pd.Series, starts: pd.Series) -> pd.Series:
-    """Texts without the lines that windows beginning at ``starts`` cover."""
+def _without(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """Texts without the sentences from ``starts`` to ``ends``, and without lines that this empties."""
 
-    def cut(lines: list[str], starts) -> str:
-        covered = {at + i for at in starts for i in range(LINES)}
-        return "\n".join(line for i, line in enumerate(lines) if i not in covered)
+    def cut(text: str, starts, ends) -> str:
+        covered = {i for a, b in zip(starts, ends, strict=True) for i in range(a, b)}
+        kept, at = [], 0
+        for line in text.split("\n"):
+            sentences = _sentences(line)
+            rest = [s for i, s in enumerate(sentences, at) if i not in covered]
+            at += len(sentences)
+            if len(rest) == len(sentences):
+                kept.append(line)
+            elif rest:
+                kept.append("".join(rest).rstrip(" "))
+        return "\n".join(kept)
 
-    return pd.Series([t if s is None else cut(t.split("\n"), s) for t, s in zip(text, starts, strict=True)], dtype=object)
+    return pd.Series([t if a is None else cut(t, a, b) for t, a, b in zip(text, starts, ends, strict=True)], dtype=object)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, text, n_windows_removed)`` for each row of ``docs``.
 
-    Lines are compared without the spaces around them. Texts of fewer than three lines,
-    empty and null ones stay as they are. ``doc_id`` must be unique: rows that repeat an id
-    count as one document. Other columns are ignored.
+    White space doesn't matter when windows are compared. Empty and null texts stay as they
+    are, and so does a repeated passage of up to fifty words that is neither three lines
+    nor a whole text. ``doc_id`` must be unique: rows that repeat an id count as one
+    document. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     windows = _windows(docs)
@@ -54,11 +140,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         windows.join(repeated, ["a", "b"])
         .where(place > F.col("first"))
         .groupBy("doc_id")
-        .agg(F.collect_set("at").alias("starts"))
+        .agg(F.collect_set(F.struct("at", "end")).alias("removed"))
     )
     found = docs.join(later, "doc_id", "left")
     return found.select(
         "doc_id",
-        F.when(F.col("starts").isNull(), F.col("text")).otherwise(_without("text", "starts")).alias("text"),
-        F.coalesce(F.size("starts"), F.lit(0)).cast("bigint").alias("n_windows_removed"),
+        F.when(F.col("removed").isNull(), F.col("text")).otherwise(_without("text", "removed.at", "removed.end")).alias("text"),
+        F.coalesce(F.size("removed"), F.lit(0)).cast("bigint").alias("n_windows_removed"),
     )

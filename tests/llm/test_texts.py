@@ -79,6 +79,14 @@ def test_repeated_passages_stay_once(spark):
     assert got == {0: texts[0], 1: "c\nd", 2: "p1\np2", 3: None, 4: "", 5: "x", 6: ""}
 
 
+def test_repeated_passages_of_few_lines(spark):
+    sentences = [f"Sentence {i} is told in as many as ten words." for i in range(6)]
+    passage = " ".join(sentences)
+    texts = [passage, f"Before. {passage} After.\nEnd", passage, "short\ntext", "short \ntext", f"{' '.join(sentences[:3])}\n{' '.join(sentences[3:])}\nb", " ".join(sentences[:4])]
+    got = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(docs(spark, texts)).collect()}
+    assert got == {0: passage, 1: "Before. After.\nEnd", 2: "", 3: texts[3], 4: "", 5: "b", 6: texts[6]}
+
+
 def test_licences_in_other_spelling(spark):
     zero = (
         "Copyright (c) 2020 Somebody\n\nPermission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
