@@ -34,13 +34,24 @@ SPELLINGS = {"licence": "license", "organisation": "organization", "authoris": "
              "favour": "favor", "honour": "honor", "whilst": "while", "sub license": "sublicense", "non commercial": "noncommercial"}
 
 
+#: A copyright notice among plain words: its sign, year or placeholder, then the holder up to
+#: the next notice, to what licences go on with, or to the end. One that has only a name counts
+#: right before the grant. Nothing here depends on where lines break.
+_MARKED = r"copyright (?:c|(?:19|20)\d\d|yyyy|year)\b|c (?:19|20)\d\d\b"
+_GRANT = r"permission is hereby|permission to use|redistribution and use"
+_GOES_ON = (
+    rf"(?:{_MARKED}|{_GRANT}|permission is granted|everyone is permitted|licensed under|released under"
+    r"|this (?:is|program|software|library|license|work|document|file|package|product))\b"
+)
+COPYRIGHT = rf"\b(?:(?:{_MARKED}).{{0,300}}?(?=\b{_GOES_ON}|$)|copyright .{{1,100}}?(?=\b(?:{_GRANT})\b))"
+
+
 def canonical(text: Column) -> Column:
-    """Lower case without copyright lines and punctuation, one spelling, single spaces."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©)[^\n]*$", " ")
-    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    """Lower case without punctuation and copyright notices, one spelling, single spaces."""
+    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("©"), F.lit(" c ")), r"[^\p{L}\p{N}]+", " ")
     for other, one in SPELLINGS.items():
         plain = F.replace(plain, F.lit(other), F.lit(one))
-    return plain
+    return F.trim(F.regexp_replace(plain, COPYRIGHT, ""))
 
 
 def digest(text: Column) -> Column:

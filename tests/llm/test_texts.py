@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
+from pathlib import Path
 
 import pytest
 
@@ -100,6 +102,26 @@ def test_licences_in_other_spelling(spark):
     assert got == {0: ("0BSD", []), 1: ("0BSD", []), 2: (None, []), 3: (None, ["MIT"]), 4: (None, []), 5: (None, [])}
 
 
+def test_licences_with_other_line_breaks(spark):
+    excerpt = (
+        "Copyright (c) 2020 Somebody\n\nThis license grants you a perpetual, worldwide, royalty-free copyright license to reproduce, prepare derivative works of, "
+        "and distribute the work, provided that (a) You give a copy of it; (b) You mark changes; and (c) You must retain all copyright, patent and trademark notices."
+    )
+    folder = Path("/usr/share/common-licenses")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "Artistic": "Artistic-1.0-Perl", "GFDL-1.3": "GFDL-1.3", "CC0-1.0": "CC0-1.0"}
+    whole = [(licence, (folder / name).read_text()) for name, licence in names.items() if (folder / name).exists()]
+    wrap = lambda text, width: "\n\n".join(textwrap.fill(" ".join(part.split()), width, break_long_words=False) for part in text.split("\n\n"))
+    widths = (20, 33, 60, 75, 90, 120)
+    texts = [excerpt, excerpt.replace("2020 Somebody", "2021 Another"), *(wrap(excerpt, w) for w in widths)]
+    rows = licences.licences(docs(spark, [*texts, excerpt.replace("(c) You must retain", "(c) You may drop")])).collect()
+    digests = {r.doc_id: r.text_digest for r in rows}
+    other = digests.pop(len(texts))
+    assert len(set(digests.values())) == 1 and other not in digests.values()
+    wrapped = [(licence, wrap(text, w)) for licence, text in whole for w in widths]
+    got = {r.doc_id: r.licence for r in licences.licences(docs(spark, [text for _, text in wrapped])).collect()}
+    assert got == {i: licence for i, (licence, _) in enumerate(wrapped)}
+
+
 def test_languages_of_held_out_documents(spark, medium_dir):
     known = {r.doc_id: r.lang for r in spark.read.parquet(f"{medium_dir}/documents.parquet").collect()}
     rows = [r for r in queries.document_languages(spark, medium_dir).collect() if r.held_out]
