@@ -186,7 +186,12 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, network: ByteNetwork | None, least: float = 0.0) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose language is found with a score of ``least`` or more."""
+    """The rows of ``docs``, with all columns, whose language is found with a score of ``least`` or more.
+
+    Without a network nothing speaks against a text that has a letter, so all of those stay.
+    """
+    if network is None:
+        return docs.where(F.pandas_udf(lambda text: text.map(lambda t: bool(t and _LETTER.search(t))).astype(bool), "boolean")("text"))
 
     @F.pandas_udf("boolean")
     def accepted(text: pd.Series) -> pd.Series:

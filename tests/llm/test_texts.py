@@ -13,6 +13,7 @@ from pathlib import Path
 
 import pytest
 
+import corpus_pipeline
 from ratecast.llm import bpe, contamination, language, licences, main_text, quality, queries, repeated_lines, secret_scan
 
 
@@ -130,6 +131,12 @@ def test_languages_of_held_out_documents(spark, medium_dir):
     assert {(r.lang_pred, r.score) for r in got} == {("und", 0.0)}
 
 
+def test_documents_without_known_languages_stay(spark):
+    texts = docs(spark, ["A text.", None, "", "12 !", "é"]).selectExpr("*", "cast(null as string) lang")
+    kept = corpus_pipeline.identify_language(spark, texts, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 4] and kept.columns == texts.columns
+
+
 def test_quality_of_held_out_documents(spark, medium_dir):
     label = {r.doc_id: r.quality for r in spark.read.parquet(f"{medium_dir}/labels.parquet").collect()}
     rows = [r for r in queries.document_quality(spark, medium_dir).collect() if r.held_out and r.doc_id in label]
