@@ -107,10 +107,23 @@ def text_classes(docs: DataFrame) -> DataFrame:
     )
 
 
+def one_per_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with only one row for each text among the rows without an id."""
+    key = "text of a row without id"
+    without = docs.where("doc_id is null").withColumn(key, one_spaced(F.col("text"))).dropDuplicates([key]).drop(key)
+    return docs.where("doc_id is not null").union(without)
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text no row with a smaller ``doc_id`` has, with all columns.
 
-    Rows without an id are dropped; repeated rows count once.
+    Of rows without an id, one stays for each text that no row with an id has; repeated
+    rows count once.
     """
-    kept = text_classes(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    digest = lambda value: F.when(F.col("doc_id").isNull(), value)
+    kept = text_classes(docs).where("kept").select(F.col("doc_id").alias("kept_id"), digest(F.col("text_sha256")).alias("kept_text")).distinct()
+    rows = one_per_text(docs)
+    same = rows["doc_id"].eqNullSafe(kept["kept_id"]) & F.when(
+        rows["doc_id"].isNull(), F.sha2(one_spaced(rows["text"]), 256)
+    ).eqNullSafe(kept["kept_text"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm.components import components
+from ratecast.llm.content_sort import one_per_text, one_spaced
 from ratecast.llm.tables import materialise
 
 #: Words of a shingle and least similarity in percent.
@@ -256,7 +257,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 
 def drop_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` that come first in their class of linked texts, with all columns."""
-    classes = near_duplicates(docs, words, percent)
-    kept = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` that come first in their class of linked texts, with all columns.
+
+    Rows without an id come after all others, in an order that their texts decide.
+    """
+    late = F.xxhash64(one_spaced(F.col("text"))).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    number = F.coalesce(F.col("doc_id"), late)
+    classes = near_duplicates(docs.select(number.alias("doc_id"), "text"), words, percent)
+    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    return one_per_text(docs).join(kept, number == kept["kept_id"], "left_semi").select(docs.columns)

@@ -57,6 +57,13 @@ def test_repeated_and_missing_ids(spark):
     assert content_sort.text_classes(got.selectExpr("doc_id", "'' text").limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("drop", [content_sort.drop_copies, ngram_join.drop_near_copies])
+def test_texts_without_an_id_stay_once(spark, drop):
+    rows = [(1, "one two"), (None, "one two"), (None, "only here"), (None, "only  here"), (None, "and this"), (2, "last")]
+    got = sorted((r.doc_id or 0, " ".join(r.text.split())) for r in drop(frame(spark, rows)).collect())
+    assert got == [(0, "and this"), (0, "only here"), (1, "one two"), (2, "last")]
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
 def test_links_equal_those_of_all_pairs(spark, texts, words, percent):
     sets = {i: set(ngram_join.shingles(text, words).tolist()) for i, text in texts}
