@@ -78,7 +78,7 @@ class Items:
 
     def _candidates(self, documents: list[np.ndarray]) -> np.ndarray:
         """Distinct rows ``(document, item)`` that share a window's least hash."""
-        reach = (1 << max(self.classes)) - 1  # apart by so much, no window sees two documents
+        reach = max(1, (1 << max(self.classes)) - 1)  # apart by so much, no window sees two documents
         gap = np.zeros(reach, np.uint64)
         line = np.concatenate([x for d in documents for x in (gap, d)] + [gap])
         length = np.array([len(d) + reach for d in documents])
@@ -97,7 +97,7 @@ class Items:
                 if k not in self.classes:
                     continue
                 values, items = self.classes[k][function]
-                new = np.flatnonzero(least[1:] != least[:-1]) + 1
+                new = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
                 value = least[new]
                 first = np.searchsorted(values, value)
                 hit = values[np.minimum(first, len(values) - 1)] == value

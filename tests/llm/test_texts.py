@@ -59,6 +59,14 @@ def test_leaks_equal_those_of_brute_force(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == want and len(want) > 20
 
 
+def test_leaks_of_a_single_short_item(spark):
+    item = "five words make one shingle"
+    items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    for texts in ([item], [f"{item} and more", item, f"before {item}", item]):
+        got = contamination.leaks(docs(spark, texts).coalesce(1), items).collect()
+        assert sorted((r.doc_id, r.item_id) for r in got) == [(i, 7) for i in range(len(texts))]
+
+
 def test_secrets_equal_those_of_plain_expressions(spark):
     body = "Ab3" * 10
     checked = f"ghp_{body}{secret_scan.checksum(body)}"
