@@ -1,8 +1,9 @@
 """Corpus jobs over a folder of tables: one function ``(spark, data_dir)`` per job.
 
 ``data_dir`` holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ...),
-``benchmark.parquet`` (``item_id``, ``text``), ``labels.parquet`` (``doc_id``, ``quality``)
-and ``pages.parquet`` (``page_id``, ``url``, ``html``).
+``benchmark.parquet`` (``item_id``, ``text``), ``labels.parquet`` (``doc_id``, ``quality``),
+``pages.parquet`` (``page_id``, ``url``, ``html``) and ``embeddings.parquet`` (``vec_id``,
+``embedding``).
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from ratecast.llm import (
     bpe,
     contamination,
     content_sort,
+    inner_products,
     language,
     licences,
     main_text,
@@ -21,6 +23,8 @@ from ratecast.llm import (
     quality,
     repeated_lines,
     secret_scan,
+    whitening,
+    word_runs,
 )
 from ratecast.llm.tables import id_fold, table
 
@@ -107,3 +111,37 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the eight leading components; ``deviation`` is null where it leaves 64 bits."""
+    found = whitening.whiten(table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each text and the one with the most periods, with digests of all runs and of the text without them.
+
+    ``docs`` has ``doc_id`` and ``text``.
+    """
+    # Products compare length / period exactly; the first of equal runs stays.
+    stronger = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    none = F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>")
+    best = F.reduce("runs", none, lambda best, run: F.when(stronger(best, run), run).otherwise(best))
+    line = lambda run: F.concat(F.concat_ws(",", *[run[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n"))
+    found = word_runs.periodic_runs(docs).withColumn("best", best)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def strongest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    return inner_products.top_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
