@@ -1,105 +1,110 @@
-"""Jobs over raw export files: several text files per source, read in the order of their names.
+"""Jobs over raw export files: text files in one folder, several per export.
 
-``export_lines`` holds the files' lines (``file``, ``line_id``, ``line``). The source of a
-file is its name before the first ``-``: ``user``, ``business``, ``photo``, ``checkin``,
-``tip`` and ``review`` have one JSON object per line; ``train`` and ``pairs`` are CSV whose
-header line may be repeated anywhere.
+What stands before the first ``-`` of a file's name is its export: ``user``, ``business``,
+``checkin``, ``tip``, ``review`` and ``photo`` have one JSON object per line, ``train`` is CSV.
+Files arrive in the order of their names, and lines in their order within a file.
 """
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratecast.functions.columns import valid_stars
+from ratecast.operators.records import latest_by_key
 from ratecast.plans.build import write_and_read
 from ratecast.plans.model import predict_ratings
 from ratecast.session import run_folder
-from ratecast.sources.files import write_predictions_csv
-
-log = logging.getLogger("ratecast")
-
-HEADERS = ("user_id,business_id,stars", "user_id,business_id")
-#: The field that identifies a record; sources without one keep every line.
-KEYS = {"user": "user_id", "business": "business_id", "checkin": "business_id", "review": "review_id", "photo": "photo_id"}
-FIELDS = (
+from ratecast.sources.files import arrival_numbers, json_records, read_lines, read_pairs_csv, read_ratings_csv, write_predictions_csv
+from ratecast.sources.tables import schema_of, table_path
+
+#: The table of each export and the field that identifies its records; without one, every line is a record.
+EXPORTS = {
+    "user": ("users", "user_id"),
+    "business": ("businesses", "business_id"),
+    "checkin": ("checkins", "business_id"),
+    "tip": ("tips", None),
+    "review": ("reviews", "review_id"),
+    "photo": ("photos", "photo_id"),
+    "train": ("ratings", None),
+}
+#: Fields of the overview of all records.
+OVERVIEW = (
     "user_id string, business_id string, review_id string, photo_id string, stars double, review_count bigint, "
     "city string, categories string, friends string, text string, attributes map<string,string>, time map<string,bigint>"
 )
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = spark.read.parquet(f"{data_dir}/export_lines.parquet").where(~F.col("line").isin(*HEADERS))
-    return lines.withColumn("source", F.substring_index("file", "-", 1))
-
-
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Each line's fields, with a ``reason`` where the line can't be used."""
-    record = F.from_json("line", f"{FIELDS}, broken string", {"columnNameOfCorruptRecord": "broken"})
-    objects = lines.where("source not in ('train', 'pairs')").withColumn("record", record)
-    part = F.split("line", ",", -1)
-    rating = F.struct(
-        F.get(part, 0).alias("user_id"), F.get(part, 1).alias("business_id"), F.get(part, 2).try_cast("double").alias("stars")
-    )
-    names = [f.name for f in record_fields(lines.sparkSession)]
-    from_csv = lines.where("source = 'train'").withColumn("record", rating).select("source", "file", "line_id", "line", "record.*")
-    from_json = objects.select("source", "file", "line_id", "line", "record.*", F.col("record").isNull().alias("__none"))
-    rows = from_json.unionByName(from_csv, allowMissingColumns=True)
-    reason = F.when(F.col("broken").isNotNull() | F.col("__none"), "no complete JSON object").when(
-        F.col("source").isin("train", "review") & ~F.coalesce(valid_stars("stars"), F.lit(False)), "no stars in [1, 5]"
-    )
-    return rows.select("source", "file", "line_id", "line", *names, reason.alias("reason"))
-
-
-def record_fields(spark: SparkSession):
-    return spark.createDataFrame([], FIELDS).schema.fields
-
-
-def latest_lines(rows: DataFrame) -> DataFrame:
-    """Of the usable lines of a keyed source, the last one per key; all lines of other sources."""
-    key = F.coalesce(*[F.when(F.col("source") == source, F.col(name)) for source, name in KEYS.items()])
-    usable = rows.where("reason is null").drop("reason", "line")
-    keyed = usable.where(F.col("source").isin(*KEYS)).withColumn("__key", key)
-    last = keyed.groupBy("source", "__key").agg(
-        F.max_by(F.struct(*[c for c in usable.columns if c != "source"]), F.struct("file", "line_id")).alias("__last")
+def export_rows(spark: SparkSession, folder: str, export: str) -> DataFrame:
+    """The lines of one export with their fields, and a ``reason`` where a line can't be used."""
+    names = f"{export}-*"
+    good = F.coalesce(valid_stars("stars"), F.lit(False))
+    if export == "train":
+        return read_ratings_csv(spark, folder, names).withColumn("reason", F.when(~good, "no stars in [1, 5]"))
+    schema = T.StructType([f for f in schema_of(EXPORTS[export][0]) if f.name != "ingest_seq"])
+    lines = read_lines(spark, folder, names).where(F.col("line") != "user_id,business_id,stars")
+    rows = json_records(lines, schema)
+    reason = F.when(~F.col("is_object"), "no complete JSON object")
+    if export == "review":
+        reason = reason.when(~good, "no stars in [1, 5]")
+    return rows.withColumn("reason", reason).drop("is_object")
+
+
+def _ingest(spark: SparkSession, folder: str, export: str, out: str) -> tuple[DataFrame, tuple]:
+    """Write one export's table and quarantine; return its records and its line of the report."""
+    table, key = EXPORTS[export]
+    rows = export_rows(spark, folder, export).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    rows = write_and_read(rows, f"{out}/lines/{export}")
+    rows.where("reason is not null").select("file", "line", "reason").write.parquet(f"{out}/quarantine/export={export}")
+    usable = arrival_numbers(rows.where("reason is null").drop("file", "line", "reason"))
+    latest = latest_by_key(usable, key) if key else usable
+    records = write_and_read(latest.select(*schema_of(table).fieldNames()), table_path(f"{out}/tables", table))
+    lines, quarantined = rows.agg(F.count(F.lit(1)), F.count("reason")).first()
+    kept = records.count()
+    return records, (export, lines, quarantined, kept, lines - quarantined - kept)
+
+
+def ingest_exports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Clean tables from the export files in ``folder``; a later line of the same record replaces an earlier one.
+
+    Writes under ``out_dir``:
+
+    * ``tables``: one table per export with all its fields and the order of arrival, a data
+      folder for the feature jobs;
+    * ``quarantine``: lines that can't be used, with file and reason;
+    * ``report``: lines, quarantined lines, records and superseded records per export.
+
+    Returns an overview of all records with their ``source`` and the fields of OVERVIEW. An
+    export without files gives an empty table.
+    """
+    out = out_dir or run_folder(spark, "exports")
+    found = {export: _ingest(spark, folder, export, out) for export in EXPORTS}
+    report = spark.createDataFrame(
+        [line for _, line in found.values()], "export string, lines bigint, quarantined bigint, records bigint, superseded bigint"
     )
-    return last.select("source", "__last.*").unionByName(usable.where(~F.col("source").isin(*KEYS)))
+    report.coalesce(1).write.json(f"{out}/report")
+    wanted = T._parse_datatype_string(OVERVIEW)
+    return reduce(DataFrame.union, [
+        records.select(
+            F.lit(export).alias("source"),
+            *[(F.col(f.name) if f.name in records.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in wanted],
+        )
+        for export, (records, _) in found.items()
+    ])
 
 
-def raw_exports_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean records of all exports; a later line of the same record replaces an earlier one.
+def score_pairs_file(spark: SparkSession, data_dir: str, pairs_path: str, out_dir: str | None = None, names: str = "*") -> DataFrame:
+    """Score the pairs of CSV files without stars with the saved rating model and write the predictions file.
 
-    Writes the records by source, the lines set aside with file and reason, and a report of
-    lines and staying records per source, and returns the records.
-    """
-    out = out_dir or run_folder(spark, "exports")
-    rows = write_and_read(parsed_lines(_lines(spark, data_dir)), f"{out}/parsed")
-    rows.where("reason is not null").select("source", "file", "line_id", "line", "reason").write.parquet(f"{out}/quarantine")
-    names = [f.name for f in record_fields(spark)]
-    latest_lines(rows).select("source", *names).write.partitionBy("source").parquet(f"{out}/records")
-    records = spark.read.schema(f"{FIELDS}, source string").parquet(f"{out}/records").select("source", *names)
-    read = rows.groupBy("source").agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("quarantined"))
-    kept = records.groupBy("source").agg(F.count(F.lit(1)).alias("records"))
-    report = read.join(kept, "source", "left").fillna(0)
-    report.withColumn("superseded", F.expr("lines - quarantined - records")).coalesce(1).write.json(f"{out}/report")
-    return records
-
-
-def score_pairs_file(spark: SparkSession, data_dir: str, pairs: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
-    """Score unlabelled pairs with the saved rating model and write the predictions file.
-
-    ``pairs`` has ``user_id`` and ``business_id``; by default they are the lines of the
-    ``pairs`` export. Every row gets a prediction, repeated ones the same.
+    ``pairs_path`` is a file, or a folder whose files match ``names``. Every line gets a
+    prediction, repeated ones the same. The file is ``<out_dir>/predictions.csv``.
     """
-    if pairs is None:
-        part = F.split("line", ",", -1)
-        pairs = _lines(spark, data_dir).where("source = 'pairs'").select(
-            F.get(part, 0).alias("user_id"), F.get(part, 1).alias("business_id")
-        )
     out = out_dir or run_folder(spark, "pairs")
+    pairs = read_pairs_csv(spark, pairs_path, names)
     scored = predict_ratings(spark, data_dir, pairs=pairs).select("user_id", "business_id", "is_cold", "prediction")
-    scored = write_and_read(scored, f"{out}/scored")
+    scored = write_and_read(scored, run_folder(spark, "scored-pairs"))
     write_predictions_csv(scored, f"{out}/predictions.csv")
     return scored

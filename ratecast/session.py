@@ -39,9 +39,21 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's path object and file system for ``path``, so that any scheme works."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, using Hadoop's file system so any scheme works."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    hadoop_path, files = file_system(spark, path)
+    return bool(files.exists(hadoop_path))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file or folder ``source`` the new path ``target``, which must be free."""
+    if path_exists(spark, target):
+        raise FileExistsError(target)
+    hadoop_path, files = file_system(spark, source)
+    if not files.rename(hadoop_path, file_system(spark, target)[0]):
+        raise OSError(f"{source} could not be moved to {target}")

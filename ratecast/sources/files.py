@@ -1,4 +1,4 @@
-"""File sinks and scans for prediction tables.
+"""Text files: the sink and scan of prediction tables, and the scans of raw exports.
 
 Predictions are written as CSV with the header ``user_id, business_id, prediction``
 (a space after each comma). Spark writes one part file per task, each starting with
@@ -7,10 +7,14 @@ that header; reading with ``header=True`` skips it in every part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ratecast.operators.ranking import global_position
+from ratecast.session import move, path_exists, workspace
 from ratecast.sources.tables import schema_of
 
 PREDICTION_HEADER = ["user_id", " business_id", " prediction"]
@@ -27,18 +31,22 @@ _CSV_OPTIONS = {
 
 
 def write_predictions_csv(predictions: DataFrame, path: str) -> None:
-    """Write ``user_id, business_id, prediction`` rows as CSV with the project's header to a new folder."""
+    """Write ``user_id, business_id, prediction`` rows as CSV with the project's header to the folder ``path``.
+
+    An earlier output at ``path`` is replaced once the new one is complete, and stays beside
+    it as ``<path>.replaced-<time>``.
+    """
     out = predictions.select(
         F.col("user_id").alias(PREDICTION_HEADER[0]),
         F.col("business_id").alias(PREDICTION_HEADER[1]),
         F.col("prediction").cast("double").alias(PREDICTION_HEADER[2]),
     )
-    (
-        out.write.mode("errorifexists")
-        .options(**_CSV_OPTIONS)
-        .option("header", "true")
-        .csv(path)
-    )
+    spark, path = predictions.sparkSession, path.rstrip("/")
+    written = f"{path}.new-{uuid.uuid4().hex[:12]}"
+    out.write.mode("errorifexists").options(**_CSV_OPTIONS).option("header", "true").csv(written)
+    if path_exists(spark, path):
+        move(spark, path, f"{path}.replaced-{time.time_ns()}")
+    move(spark, written, path)
 
 
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -57,38 +65,104 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
 
 
-def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``user_id,business_id,stars`` CSV export.
+def read_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """The lines of all text files under ``path`` whose names match ``names``.
 
-    Header lines are read as data (a file may repeat them, and ``header=True`` would
-    drop only the first), so the ingest step's header filter sees every one of them.
-    A stars field that is not a number becomes null and is quarantined there.
+    ``file`` is the file's name, and ``path``, ``block`` and ``row`` are the line's place: sorted
+    by these, lines come in the order of their files and within them. Large files are read in
+    several splits.
     """
-    raw = (
-        spark.read.schema("user_id string, business_id string, stars string")
-        .option("header", "false")
-        .option("quote", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
+    lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", names).text(path)
+    return lines.select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
+def arrival_numbers(rows: DataFrame, name: str = "ingest_seq") -> DataFrame:
+    """Replace the place of each line (``path``, ``block``, ``row``) by its number in the order of arrival.
+
+    The numbers grow from line to line and from file to file, with gaps where lines were left
+    out. Only one row per split is sorted. ``rows`` must be a written table, as reading the
+    files again could split them differently.
+    """
+    splits = rows.groupBy("path", "block").agg(F.min("row").alias("__first"), F.max("row").alias("__last"))
+    before = Window.orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "path", "block", (F.coalesce(F.sum(F.expr("__last - __first + 1")).over(before), F.lit(0)) - F.col("__first") + 1).alias("__offset")
+    )
+    return rows.join(offsets, ["path", "block"]).withColumn(name, F.col("row") + F.col("__offset")).drop("path", "block", "row", "__offset")
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    """A field's JSON text as ``kind``; null where it has another form."""
+    if isinstance(kind, T.MapType):
+        entries = F.from_json(text, "map<string,string>")
+        return F.transform_values(entries, lambda _, value: _typed(value, kind.valueType))
+    if isinstance(kind, T.LongType):
+        number = text.try_cast("decimal(38,9)")
+        return F.when(number == F.floor(number), number.try_cast("bigint"))
+    return text if isinstance(kind, T.StringType) else text.try_cast(kind)
+
+
+def json_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add the fields of ``schema`` from the JSON object in ``line``, and ``is_object``.
+
+    ``is_object`` is false for a line that is cut off, has anything beside one object, or is
+    no JSON. Fields are parsed as text first, so a number written as ``3.0`` or ``"3"`` is
+    still a whole number, and a value of another kind is null without spoiling its line.
+    """
+    texts = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # Inside brackets, text after the object is an error instead of being passed over.
+    parsed = lines.withColumn("__all", F.from_json(F.concat(F.lit("["), "line", F.lit("]")), texts, strict))
+    whole = (F.size("__all") == 1) & F.col("line").rlike(r"^\s*\{[\s\S]*\}\s*$")
+    parsed = parsed.withColumn("is_object", F.coalesce(whole, F.lit(False))).withColumn("__record", F.get("__all", F.lit(0)))
+    fields = [F.when(F.col("is_object"), _typed(F.col("__record")[f.name], f.dataType)).alias(f.name) for f in schema]
+    return parsed.select(*lines.columns, "is_object", *fields)
+
+
+def read_ratings_csv(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """The lines of ``user_id,business_id,stars`` files without quoting, with their fields.
+
+    Lines exactly equal to the header are dropped wherever they stand. ``stars`` is null where
+    it is no number.
+    """
+    part = F.split("line", ",", -1)
+    rows = read_lines(spark, path, names).where(F.col("line") != "user_id,business_id,stars").withColumn("__part", part)
+    field = lambda i: F.get("__part", F.lit(i))
+    return rows.select(
+        *[c for c in rows.columns if c != "__part"],
+        field(0).alias("user_id"), field(1).alias("business_id"), field(2).try_cast("double").alias("stars"),
     )
-    return raw.select("user_id", "business_id", F.col("stars").try_cast("double").alias("stars"))
+
+
+def read_pairs_csv(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """``user_id`` and ``business_id`` of each line of pairs files; further fields are ignored.
+
+    Lines exactly ``user_id,business_id`` are headers and dropped wherever they stand.
+    """
+    part = F.split("line", ",", -1)
+    lines = read_lines(spark, path, names).where(F.col("line") != "user_id,business_id")
+    return lines.select(F.get(part, F.lit(0)).alias("user_id"), F.get(part, F.lit(1)).alias("business_id"))
 
 
 def read_json_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a JSON-lines export of a source table with its declared schema.
 
-    A malformed line fails the job. Exports without an ``ingest_seq`` field get one
-    from the file position (file path, then the offset of the split, then the row
-    within it), so that "the later record wins" keeps meaning "listed later".
+    A line that is no complete JSON object fails the job. Records without an ``ingest_seq``
+    get one from their place in the files, so that "the later record wins" keeps meaning
+    "listed later".
     """
     schema = schema_of(table)
-    df = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-    if "ingest_seq" in df.columns:
-        order = F.struct(
-            F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-        )
-        ranked = global_position(df.withColumn("__order", order), ["__order"], "__position")
-        filled = F.coalesce(F.col("ingest_seq"), F.col("__position"))
-        return ranked.withColumn("ingest_seq", filled).select(*schema.fieldNames())
-    return df
+    rows = json_records(read_lines(spark, path), schema)
+    broken = F.raise_error(F.concat(F.lit("no complete JSON object in "), "file", F.lit(": "), F.substring("line", 1, 200)))
+    rows = rows.withColumn("is_object", F.when(F.col("is_object"), True).otherwise(broken.cast("boolean"))).where("is_object")
+    if "ingest_seq" in schema.fieldNames():
+        workspace(spark)
+        rows = arrival_numbers(rows.drop("file", "line").checkpoint(), "__arrival")
+        rows = rows.withColumn("ingest_seq", F.coalesce("ingest_seq", "__arrival"))
+    return rows.select(*schema.fieldNames())

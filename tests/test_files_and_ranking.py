@@ -26,6 +26,11 @@ def test_prediction_csv_round_trip_keeps_odd_ids(spark):
         with open(part, encoding="utf-8") as f:
             assert f.readline().rstrip("\n") == "user_id, business_id, prediction"
     assert same_rows(df, read_predictions_csv(spark, path))
+    # A second output takes the first one's place, and the first stays beside it.
+    write_predictions_csv(df.limit(1), path)
+    assert read_predictions_csv(spark, path).count() == 1
+    (earlier,) = glob.glob(f"{path}.replaced-*")
+    assert same_rows(df, read_predictions_csv(spark, earlier)) and not glob.glob(f"{path}.new-*")
 
 
 def test_global_position_is_gap_free(spark):
@@ -68,7 +73,7 @@ def test_raw_exports_read_like_the_tables(spark, small_dir):
     ratings = read_table(spark, small_dir, "ratings")
     ratings.select("user_id", "business_id", F.col("stars").cast("string")).write.option("quote", "").csv(
         f"{work}/ratings.csv")
-    back = read_ratings_csv(spark, f"{work}/ratings.csv")
+    back = read_ratings_csv(spark, f"{work}/ratings.csv").select("user_id", "business_id", "stars")
     assert I.split_ratings(back).valid.exceptAll(I.split_ratings(ratings).valid).count() == 0
     assert back.count() == ratings.count()
 
