@@ -83,7 +83,10 @@ def similar_businesses(
             for b in range(bands)
         ]
     )
-    buckets = sig.select("business_id", "size", F.explode(band_keys).alias("bucket"))
+    # Both sides of the join and its counts of frequent buckets read them; written, the hashes are computed once.
+    path = run_folder(spark, "signature-buckets")
+    sig.select("business_id", "size", F.explode(band_keys).alias("bucket")).write.parquet(path)
+    buckets = spark.read.parquet(path)
     left = buckets.select("bucket", F.col("business_id").alias("business_a"), F.col("size").alias("__na"))
     right = buckets.select("bucket", F.col("business_id").alias("business_b"), F.col("size").alias("__nb"))
     candidates = (
