@@ -1,9 +1,10 @@
 """Structured Streaming jobs over folders where source files arrive.
 
 Every job reads its source folder with ``readStream`` (new Parquet files become new
-micro-batches), keeps its progress under ``checkpoint_dir``, and commits each micro-batch's changed rows to a keyed table
-(``ratecast.streaming.tables``). A restart with the same checkpoint resumes after
-the last committed batch, so rows are neither lost nor counted twice.
+micro-batches) and keeps its progress under ``checkpoint_dir``. Keyed jobs append each
+micro-batch's changed rows to a Parquet table, of which the newest row per key counts
+(``ratecast.streaming.tables``). A restart with the same checkpoint resumes after the last
+finished batch, so rows are neither lost nor counted twice.
 
 ``available_now=True`` processes whatever has arrived and stops, which suits
 scheduled incremental runs; ``False`` keeps the query running and returns it.
@@ -16,17 +17,14 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratecast.functions.columns import map_value_sum, not_header_row
 from ratecast.operators import features as FE
 from ratecast.operators import model as M
 from ratecast.operators import sentiment as SE
 from ratecast.sources.tables import SCHEMAS, schema_of
-from ratecast.streaming.tables import BATCH_COLUMN, commit_batch, compact, latest_rows, read_batches, read_latest
-
-# Keyed tables are merged into a snapshot after every so many micro-batches.
-COMPACT_EVERY = 50
+from ratecast.streaming.tables import BATCH_COLUMN, append_batch, newest_rows, read_appended, read_newest
 
 
 def source_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,6 +38,15 @@ def source_stream(spark: SparkSession, source: str, table: str, max_files_per_tr
     return reader.parquet(source)
 
 
+def _run(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    if available_now:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return query
+
+
 def run_into_table(
     stream: DataFrame,
     table_dir: str,
@@ -47,37 +54,19 @@ def run_into_table(
     output_mode: str = "append",
     transform: Callable[[DataFrame, int], DataFrame] | None = None,
     available_now: bool = True,
-    merge: tuple[str, list[str], str | None] | None = None,
 ) -> StreamingQuery:
-    """Commit every micro-batch of ``stream`` (optionally transformed) to ``table_dir``.
-
-    ``merge`` gives schema, keys and order of a keyed table. It is then compacted every
-    ``COMPACT_EVERY`` batches, so that reading it never needs more folders than that.
-    """
+    """Append every micro-batch of ``stream`` (optionally transformed) to the keyed table ``table_dir``."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(transform(batch, batch_id) if transform else batch, table_dir, batch_id)
-        if merge and batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            compact(batch.sparkSession, table_dir, *merge)
+        append_batch(transform(batch, batch_id) if transform else batch, table_dir, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir).foreachBatch(each)
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(f"streaming query failed: {query.exception()}")
-    return query
+    return _run(writer, available_now)
 
 
-def _latest_per_key(keys: list[str], order: str = "ingest_seq") -> Callable[[DataFrame, int], DataFrame]:
+def _newest_per_key(keys: list[str]) -> Callable[[DataFrame, int], DataFrame]:
     """Keep each key's newest row of a batch; readers merge batches by the same order, so no state is held."""
-
-    def latest(batch: DataFrame, batch_id: int) -> DataFrame:
-        rest = [c for c in batch.columns if c not in keys]
-        newest = batch.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("__r"))
-        return newest.select(*[c if c in keys else F.col("__r")[c].alias(c) for c in batch.columns])
-
-    return latest
+    return lambda batch, batch_id: newest_rows(batch, keys, "ingest_seq")
 
 
 # Keyed upserts -------------------------------------------------------------------
@@ -88,14 +77,11 @@ def upsert_records(
 ) -> StreamingQuery:
     """Keep the highest-ingest_seq record of each key; replays and copies change nothing."""
     stream = source_stream(spark, source, table, max_files_per_trigger)
-    return run_into_table(
-        stream, table_dir, checkpoint_dir, transform=_latest_per_key([key]), available_now=available_now,
-        merge=(SCHEMAS[table], [key], "ingest_seq"),
-    )
+    return run_into_table(stream, table_dir, checkpoint_dir, transform=_newest_per_key([key]), available_now=available_now)
 
 
 def read_upserted(spark: SparkSession, table: str, key: str, table_dir: str) -> DataFrame:
-    return read_latest(spark, table_dir, SCHEMAS[table], [key], order="ingest_seq")
+    return read_newest(spark, table_dir, SCHEMAS[table], [key], order="ingest_seq")
 
 
 # Running counts ----------------------------------------------------------------
@@ -112,14 +98,11 @@ def business_review_counts(
     counts = reviews.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.max("date").alias("last_review_date")
     )
-    return run_into_table(
-        counts, table_dir, checkpoint_dir, "update", available_now=available_now,
-        merge=(REVIEW_COUNTS_SCHEMA, ["business_id"], None),
-    )
+    return run_into_table(counts, table_dir, checkpoint_dir, "update", available_now=available_now)
 
 
 def read_business_review_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_latest(spark, table_dir, REVIEW_COUNTS_SCHEMA, ["business_id"])
+    return read_newest(spark, table_dir, REVIEW_COUNTS_SCHEMA, ["business_id"])
 
 
 DAILY_SCHEMA = "business_id string, day date, n_reviews bigint, sum_stars double, n_stars bigint"
@@ -137,25 +120,27 @@ def daily_review_counts(
 ) -> StreamingQuery:
     """Reviews and mean stars per business and UTC day; however late, a row updates its own day.
 
-    The ids of counted reviews are kept in a table beside the totals. Copies have the same
-    date, so a batch is compared only with the range of days it touches, and then adds to
-    the totals of its own businesses and days. A replayed batch looks at earlier batches
-    only and so gives the same totals again.
+    The ids of counted reviews are kept in the table ``<table_dir>-seen``. Copies have the same
+    date, so a batch is compared only with the days it touches, and then adds to the totals of
+    its own businesses and days. A replayed batch looks at earlier batches only and so gives
+    the same totals again.
     """
-    seen_dir = f"{table_dir.rstrip('/')}/seen"
+    seen_dir = f"{table_dir.rstrip('/')}-seen"
 
     def add(batch: DataFrame, batch_id: int) -> DataFrame:
         session = batch.sparkSession
         earlier = F.col(BATCH_COLUMN) < batch_id
         rows = batch.select("review_id", "business_id", "stars", utc_day(F.col("date")).alias("day")).dropDuplicates(["review_id"])
-        first, last = rows.agg(F.min("day"), F.max("day")).first()
-        seen = read_batches(session, seen_dir, SEEN_SCHEMA).where(earlier & F.col("day").between(first, last))
+        # At most as many as the calendar has; as literals they let the scan skip other days.
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        seen = read_appended(session, seen_dir, SEEN_SCHEMA).where(earlier & F.col("day").isin(days))
         new = rows.join(seen, ["day", "review_id"], "left_anti")
-        commit_batch(new.select("review_id", "day"), seen_dir, batch_id)
+        append_batch(new.select("review_id", "day").sortWithinPartitions("day"), seen_dir, batch_id)
         added = new.groupBy("business_id", "day").agg(
             F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("stars"), F.lit(0.0)).alias("s"), F.count("stars").alias("k")
         )
-        before = latest_rows(read_batches(session, table_dir, DAILY_SCHEMA).where(earlier), ["business_id", "day"])
+        totals = read_appended(session, table_dir, DAILY_SCHEMA).where(earlier & F.col("day").isin(days))
+        before = newest_rows(totals, ["business_id", "day"])
         return added.join(before, ["business_id", "day"], "left").select(
             "business_id", "day",
             *[(F.coalesce(total, F.lit(0)) + F.col(part)).alias(total)
@@ -167,7 +152,7 @@ def daily_review_counts(
 
 
 def read_daily_review_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    totals = read_latest(spark, table_dir, DAILY_SCHEMA, ["business_id", "day"])
+    totals = read_newest(spark, table_dir, DAILY_SCHEMA, ["business_id", "day"])
     return totals.select("business_id", "day", "n_reviews", F.try_divide("sum_stars", "n_stars").alias("mean_stars"))
 
 
@@ -182,14 +167,11 @@ def checkin_totals(
     records = source_stream(spark, source, "checkins", max_files_per_trigger).select(
         "business_id", map_value_sum("time").alias("checkin_total"), "ingest_seq"
     )
-    return run_into_table(
-        records, table_dir, checkpoint_dir, transform=_latest_per_key(["business_id"]), available_now=available_now,
-        merge=(CHECKIN_SCHEMA, ["business_id"], "ingest_seq"),
-    )
+    return run_into_table(records, table_dir, checkpoint_dir, transform=_newest_per_key(["business_id"]), available_now=available_now)
 
 
 def read_checkin_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_latest(spark, table_dir, CHECKIN_SCHEMA, ["business_id"], order="ingest_seq")
+    return read_newest(spark, table_dir, CHECKIN_SCHEMA, ["business_id"], order="ingest_seq")
 
 
 # Tip sentiment -----------------------------------------------------------------
@@ -204,20 +186,17 @@ def tip_sentiment(
 ) -> StreamingQuery:
     """Sentiment of the newest tip of each (business, user) pair, rescored when it changes."""
     tips = source_stream(spark, source, "tips", max_files_per_trigger).select("business_id", "user_id", "text", "ingest_seq")
-    latest = _latest_per_key(["business_id", "user_id"])
+    latest = _newest_per_key(["business_id", "user_id"])
 
     def score(batch: DataFrame, batch_id: int) -> DataFrame:
         scored = SE.text_sentiment(latest(batch, batch_id), lexicon, ["business_id", "user_id", "ingest_seq"], "text", "tip_sentiment")
         return scored.select("business_id", "user_id", "ingest_seq", "tip_sentiment")
 
-    return run_into_table(
-        tips, table_dir, checkpoint_dir, transform=score, available_now=available_now,
-        merge=(TIP_SENTIMENT_SCHEMA, ["business_id", "user_id"], "ingest_seq"),
-    )
+    return run_into_table(tips, table_dir, checkpoint_dir, transform=score, available_now=available_now)
 
 
 def read_tip_sentiment(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_latest(spark, table_dir, TIP_SENTIMENT_SCHEMA, ["business_id", "user_id"], order="ingest_seq")
+    return read_newest(spark, table_dir, TIP_SENTIMENT_SCHEMA, ["business_id", "user_id"], order="ingest_seq")
 
 
 # Scoring -----------------------------------------------------------------------
@@ -238,16 +217,16 @@ def holdout_scoring(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Score arriving pairs with a loaded model and append one prediction per row."""
-    pairs = source_stream(spark, source, "holdout", max_files_per_trigger).where(not_header_row())
+    """Score arriving pairs with a loaded model and append one prediction per row.
 
-    def score(batch: DataFrame, batch_id: int) -> DataFrame:
-        users = user_features.join(batch.select("user_id").distinct(), "user_id", "left_semi")
-        matrix = FE.scoring_matrix(batch, users, business_features, pair_sentiment)
-        return M.score(model, matrix, fallback).select("user_id", "business_id", "is_cold", "prediction")
-
-    return run_into_table(pairs, table_dir, checkpoint_dir, transform=score, available_now=available_now)
+    Spark's own file sink notes finished batches, so a replayed one is not written twice.
+    """
+    pairs = source_stream(spark, source, "holdout", max_files_per_trigger).where(not_header_row())
+    matrix = FE.scoring_matrix(pairs, user_features, business_features, pair_sentiment)
+    scored = M.score(model, matrix, fallback).select("user_id", "business_id", "is_cold", "prediction")
+    writer = scored.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint_dir)
+    return _run(writer, available_now)
 
 
 def read_scored(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_batches(spark, table_dir, SCORED_SCHEMA).drop("__batch")
+    return spark.read.schema(SCORED_SCHEMA).parquet(table_dir)

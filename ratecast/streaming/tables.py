@@ -1,109 +1,38 @@
-"""A keyed table maintained by streaming jobs, one committed folder per micro-batch.
+"""Plain Parquet tables that micro-batches append to, read as the newest row per key.
 
-``foreachBatch`` writes each micro-batch's changed rows to
-``<table>/batch=<id>/attempt=<uuid>``. Spark marks a finished write with
-``_SUCCESS``; a batch replayed after a failure writes a new attempt with the same
-rows (the source offsets of a batch are fixed in the checkpoint), and readers take
-exactly one finished attempt per batch. Together with the query checkpoint this
-gives exactly-once results without deleting or overwriting anything.
-
-Reading merges on read: the newest row per key across batches wins. ``compact``
-writes the merged table as a snapshot; readers then start from the newest finished
-snapshot and read only the batches after it.
+Each appended row carries the number of its batch. A batch replayed after a failure
+appends the same rows with the same number again, which changes neither the newest row of
+a key nor a set of ids, so nothing has to be undone.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_COLUMN = "__batch"
-_BATCH_DIR = re.compile(r"^batch=(\d+)$")
-_SNAPSHOT_DIR = re.compile(r"^snapshot=(\d+)$")
-
-
-def commit_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as a new attempt folder of batch ``batch_id``."""
-    path = f"{table_dir.rstrip('/')}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
-    batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
-
-
-def _finished_attempt(fs, jvm, folder) -> str | None:
-    attempts = sorted(
-        st.getPath().toString()
-        for st in fs.listStatus(folder)
-        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    )
-    return attempts[0] if attempts else None
-
-
-def committed_paths(spark: SparkSession, table_dir: str) -> list[str]:
-    """The newest finished snapshot (if any), then one finished attempt per later batch."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    batches, snapshots = [], []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if not st.isDirectory():
-            continue
-        if m := _BATCH_DIR.search(name):
-            batches.append((int(m.group(1)), st.getPath()))
-        elif m := _SNAPSHOT_DIR.search(name):
-            snapshots.append((int(m.group(1)), st.getPath()))
-    chosen, upto = [], -1
-    for number, folder in sorted(snapshots, reverse=True):
-        attempt = _finished_attempt(fs, jvm, folder)
-        if attempt:
-            chosen, upto = [attempt], number
-            break
-    for number, folder in sorted(batches):
-        if number > upto:
-            attempt = _finished_attempt(fs, jvm, folder)
-            if attempt:
-                chosen.append(attempt)
-    return chosen
+from ratecast.session import path_exists
 
+BATCH_COLUMN = "__batch"
 
-def compact(spark: SparkSession, table_dir: str, schema: str, keys: list[str] | None = None,
-            order: str | None = None) -> None:
-    """Write the table as of now as one snapshot, so readers skip the batches before it.
 
-    With ``keys`` the snapshot holds the newest row per key (as ``read_latest``);
-    without, every row (as ``read_batches``). Nothing is deleted: older folders stay
-    until their owner removes them.
-    """
-    rows = read_batches(spark, table_dir, schema)
-    last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
-    if last is None:
-        return
-    current = read_latest(spark, table_dir, schema, keys, order) if keys else rows.drop(BATCH_COLUMN)
-    path = f"{table_dir.rstrip('/')}/snapshot={last:012d}/attempt={uuid.uuid4().hex}"
-    current.withColumn(BATCH_COLUMN, F.lit(last).cast("bigint")).write.mode("errorifexists").parquet(path)
+def append_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_dir)
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """Every committed row with its batch id; empty when nothing is committed yet."""
-    paths = committed_paths(spark, table_dir)
+def read_appended(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """Every appended row with its batch number; empty before the first batch."""
     full = f"{schema}, {BATCH_COLUMN} bigint"
-    if not paths:
+    if not path_exists(spark, table_dir):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(*paths)
+    return spark.read.schema(full).parquet(table_dir)
 
 
-def latest_rows(rows: DataFrame, keys: list[str], order: str | None = None) -> DataFrame:
-    """Newest row per key of rows with batch ids, ordered by ``order`` when given, then by batch."""
-    ordered = F.struct(F.col(order), F.col(BATCH_COLUMN)) if order else F.col(BATCH_COLUMN)
+def newest_rows(rows: DataFrame, keys: list[str], order: str = BATCH_COLUMN) -> DataFrame:
+    """The row with the highest ``order`` per key, without the batch number."""
     rest = [c for c in rows.columns if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), ordered).alias("__r"))
-    return latest.select(*[c if c in keys else F.col("__r")[c].alias(c) for c in rows.columns if c != BATCH_COLUMN])
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("__r"))
+    return newest.select(*[c if c in keys else F.col("__r")[c].alias(c) for c in rows.columns if c != BATCH_COLUMN])
 
 
-def read_latest(spark: SparkSession, table_dir: str, schema: str, keys: list[str], order: str | None = None) -> DataFrame:
-    """The table as of the last committed batch: newest row per key (see ``latest_rows``)."""
-    return latest_rows(read_batches(spark, table_dir, schema), keys, order)
+def read_newest(spark: SparkSession, table_dir: str, schema: str, keys: list[str], order: str = BATCH_COLUMN) -> DataFrame:
+    return newest_rows(read_appended(spark, table_dir, schema), keys, order)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ratecast.operators.audits import late_reviews
 from ratecast.operators.features import business_feature_table
-from ratecast.plans.incremental import last_committed, refresh_business_features
+from ratecast.plans.incremental import read_progress, refresh_business_features
 from ratecast.plans.reference import reference_sql
 from ratecast.sources import ingest as I
 from ratecast.sources.tables import read_table
@@ -39,14 +41,33 @@ def test_refresh_matches_full_rebuild(spark):
     _write({k: tables[k] for k in ("businesses", "checkins", "reviews", "photos")}, snap2)
 
     refresh_business_features(spark, snap1, state)
-    v1 = last_committed(spark, state)
-    # A run that stopped before its commit marker leaves a folder the next run ignores.
-    tables["businesses"].limit(1).write.parquet(os.path.join(state, "v=00000002-0123456789ab", "businesses"))
+    # A run that stopped before it noted its progress leaves rows that the next run passes over.
+    stopped = tables["businesses"].limit(1).withColumn("run", F.lit(1).cast("bigint"))
+    stopped.write.mode("append").parquet(os.path.join(state, "businesses"))
     refreshed = refresh_business_features(spark, snap2, state)
-    assert last_committed(spark, state).number == v1.number + 1
+    assert read_progress(spark, state).count() == 2
 
     full = business_feature_table(
         I.latest_businesses(tables["businesses"]), tables["businesses"], tables["photos"],
         I.latest_checkins(tables["checkins"]), tables["reviews"],
     )
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
+
+
+def test_refresh_writes_only_changed_businesses(spark):
+    tables = golden(spark)
+    root = tempfile.mkdtemp(prefix="ratecast-incr-")
+    first, second, state = (os.path.join(root, p) for p in ("s1", "s2", "state"))
+    names = ("businesses", "checkins", "reviews", "photos")
+    _write({k: tables[k] for k in names}, first)
+    before = refresh_business_features(spark, first, state)
+    # Made-up: one more review of a known business.
+    review = tables["reviews"].limit(1).withColumn("review_id", F.lit("new")).withColumn("ingest_seq", F.lit(10**9).cast("bigint"))
+    _write({**{k: tables[k] for k in names}, "reviews": tables["reviews"].union(review)}, second)
+    runs = [r.run for r in read_progress(spark, state).collect()]
+    after = refresh_business_features(spark, second, state)
+    written = spark.read.parquet(f"{state}/features").where(~F.col("run").isin(runs)).collect()
+    changed = review.first().business_id
+    assert [r.business_id for r in written] == [changed]
+    count = {r.business_id: r.business_review_count for r in before.collect()}
+    assert written[0].business_review_count == count[changed] + 1 and after.count() == len(count)

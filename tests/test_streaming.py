@@ -83,29 +83,36 @@ def test_checkin_totals_replace_older_records(spark, area):
     assert got == {"b": (1, 5), "c": (0, 2)}
 
 
-def test_compaction_keeps_the_table(spark, area):
-    from ratecast.sources.tables import SCHEMAS
-    from ratecast.streaming.tables import committed_paths, compact
-
-    src, table, ckpt = f"{area}/src", f"{area}/table", f"{area}/ckpt"
-    glob = f"{src}/s*/*.parquet"
-    _write(spark, "users", [_user("a", 1, 1), _user("b", 2, 1)], f"{src}/s000")
-    jobs.upsert_records(spark, glob, "users", "user_id", table, ckpt)
-    compact(spark, table, SCHEMAS["users"], ["user_id"], "ingest_seq")
-    _write(spark, "users", [_user("a", 5, 9)], f"{src}/s001")
-    jobs.upsert_records(spark, glob, "users", "user_id", table, ckpt)
-    assert len(committed_paths(spark, table)) == 2  # the snapshot and the batch after it
-    got = {r.user_id: r.ingest_seq for r in jobs.read_upserted(spark, "users", "user_id", table).collect()}
-    assert got == {"a": 5, "b": 2}
-
-
-def test_many_batches_are_read_from_few_folders(spark, area, monkeypatch):
-    from ratecast.streaming.tables import committed_paths
-
-    monkeypatch.setattr(jobs, "COMPACT_EVERY", 4)
+def test_replayed_batches_change_nothing(spark, area, monkeypatch):
+    """A batch whose rows were appended before the job failed is appended again on restart."""
+    src, glob = f"{area}/src", f"{area}/src/s*/*.parquet"
+    t = dt.datetime(2020, 5, 1, 12)
+    _write(spark, "reviews", [_review(f"r{i}", "x", float(i), t, i) for i in (1, 2)], f"{src}/s000")
+    runs = {"counts": jobs.business_review_counts, "days": jobs.daily_review_counts}
+    for name, run in runs.items():
+        run(spark, glob, f"{area}/{name}", f"{area}/ckpt-{name}")
+    _write(spark, "reviews", [_review(f"r{i}", "x", float(i), t, i) for i in (2, 3)], f"{src}/s001")
+    append = jobs.append_batch
+
+    def fails_after_writing(rows, table_dir, batch_id):
+        append(rows, table_dir, batch_id)
+        if not table_dir.endswith("-seen"):
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "append_batch", fails_after_writing)
+        for name, run in runs.items():
+            with pytest.raises(Exception, match="stopped"):
+                run(spark, glob, f"{area}/{name}", f"{area}/ckpt-{name}")
+    for name, run in runs.items():
+        run(spark, glob, f"{area}/{name}", f"{area}/ckpt-{name}")
+    assert [r.n_reviews for r in jobs.read_business_review_counts(spark, f"{area}/counts").collect()] == [3]
+    assert [(r.n_reviews, r.mean_stars) for r in jobs.read_daily_review_counts(spark, f"{area}/days").collect()] == [(3, 2.0)]
+
+
+def test_many_batches_leave_the_newest_record(spark, area):
     src, table, ckpt = f"{area}/src", f"{area}/table", f"{area}/ckpt"
     for i in range(9):
         _write(spark, "checkins", [("b", {"Mon-1": i}, i)], f"{src}/s{i:03d}")
     jobs.checkin_totals(spark, f"{src}/s*/*.parquet", table, ckpt, max_files_per_trigger=1)
-    assert len(committed_paths(spark, table)) <= 4
     assert [r.checkin_total for r in jobs.read_checkin_totals(spark, table).collect()] == [8]
