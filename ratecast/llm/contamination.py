@@ -22,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 WORDS, PERCENT = 5, 80
 FUNCTIONS = 10
@@ -34,13 +35,17 @@ _APART = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuat
 _ODD = np.random.default_rng(77).integers(1 << 62, 1 << 63, 32, dtype=np.uint64) | np.uint64(1)
 
 
+def _words(text: str | None) -> list[bytes]:
+    return (text or "").lower().encode("utf-8", "replace").translate(_APART).split()
+
+
 def shingles(text: str | None, words: int) -> np.ndarray:
     """Hashes of the word shingles of ``text`` in their order.
 
     Case and ASCII punctuation don't matter. A text with fewer words than a shingle has
     one, the whole sequence; a text without words has none.
     """
-    found = (text or "").lower().encode("utf-8", "replace").translate(_APART).split()
+    found = _words(text)
     if not found:
         return np.empty(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
@@ -60,6 +65,13 @@ class Items:
     """Test items by size class, with the MinHash values that their windows must show."""
 
     def __init__(self, ids: list, texts: list[str | None], words: int) -> None:
+        # An item with fewer words than a shingle is one of its own length, among items like it.
+        length = [len(_words(text)) for text in texts]
+        self.shorter = []
+        for n in sorted({n for n in length if 0 < n < words}):
+            same = [i for i, own in enumerate(length) if own == n]
+            self.shorter.append(Items([ids[i] for i in same], [texts[i] for i in same], n))
+        ids, texts = ([x for x, n in zip(values, length, strict=True) if n >= words] for values in (ids, texts))
         kept = [(i, np.unique(shingles(t, words))) for i, t in zip(ids, texts, strict=True)]
         kept = sorted((x for x in kept if len(x[1])), key=lambda x: len(x[1]))
         self.words = words
@@ -108,8 +120,10 @@ class Items:
         pairs = np.unique(np.concatenate(found), axis=0)
         return pairs[pairs[:, 0] < len(documents)]
 
-    def inside(self, texts: list[str | None], percent: int) -> Iterator[tuple[int, int, float]]:
-        """Text, leaked item and the share of the item's shingles found in that text."""
+    def inside(self, texts: list[str | None], percent: int) -> Iterator[tuple[int, object, float]]:
+        """Text, id of the leaked item and the share of the item's shingles found in that text."""
+        for items in self.shorter:
+            yield from items.inside(texts, percent)
         if not self.classes:
             return
         held: list[np.ndarray] = []
@@ -118,7 +132,7 @@ class Items:
             held.append(shingles(text, self.words))
             size += len(held[-1])
             if size > CHUNK or len(held) == 100 or at + 1 == len(texts):
-                yield from ((first + d, i, share) for d, i, share in self._leaked(held, percent))
+                yield from ((first + d, self.ids[i], share) for d, i, share in self._leaked(held, percent))
                 first, held, size = at + 1, [], 0
 
     def _leaked(self, documents: list[np.ndarray], percent: int) -> Iterator[tuple[int, int, float]]:
@@ -145,12 +159,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, percent: in
     """Pairs ``(doc_id, item_id, containment)`` of documents and the items leaked into them.
 
     Null and empty texts on either side match nothing. Rows of ``docs`` that repeat give
-    their pairs again; repeated items count once. An item shorter than a shingle is found
-    only in a document that is just as short and equal to it. Other columns are ignored.
+    their pairs again; repeated items count once. An item with fewer words than a shingle is
+    found wherever all its words follow each other. Other columns are ignored.
     """
     spark = docs.sparkSession
     kinds = [frame.schema[name].dataType.simpleString() for frame, name in ((docs, "doc_id"), (benchmark, "item_id"))]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, containment double"
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
     found = spark.createDataFrame([], schema)
     for rows in _passes(benchmark):
         items = spark.sparkContext.broadcast(Items([r.item_id for r in rows], [r.text for r in rows], words))
@@ -162,7 +177,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, percent: in
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(at, pa.int64())),
-                        pa.array([items.value.ids[i] for i in item], pa.int64() if kinds[1] == "bigint" else None),
+                        pa.array(item, item_type),
                         pa.array(share, pa.float64()),
                     ],
                     ["doc_id", "item_id", "containment"],

@@ -23,12 +23,18 @@ from pyspark.sql import functions as F
 WINDOW = 256
 FILTERS = 16
 WIDTHS = (2, 3, 4)
-#: Labelled documents that the network is fitted on, and characters taken of each.
-SAMPLE, EXCERPT = 6000, 1200
+#: Labelled documents that the network is fitted on. Their whole texts are cut into pieces of
+#: so many characters, of which at most so many are fetched.
+SAMPLE, PIECE, PIECES = 6000, 1200, 15_000
 STEPS, BATCH = 500, 64
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD = re.compile(r"[^\W\d_]+")
+
+
+def has_letter(text: str | None) -> bool:
+    """True for a text with a letter; signs for numbers, such as ½ or ², are none."""
+    return any(c.isalpha() for word in _WORD.finditer(text or "") for c in word[0])
 
 
 def _alphabet() -> np.ndarray:
@@ -127,21 +133,23 @@ class ByteNetwork:
 def train(labelled: DataFrame, sample: int = SAMPLE) -> ByteNetwork | None:
     """Fit a network on ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    At most ``sample`` rows, chosen by a hash of their id, are fetched, and of each text
-    an excerpt of bounded length from a place that the id decides. Rows without text or
-    language don't count; without any other row there is no network.
+    At most ``sample`` rows, chosen by a hash of their id, take part with their whole texts. If
+    these have more than PIECES pieces, a hash of id and place decides which are used. Rows
+    without text or language don't count; without any other row there is no network.
     """
     known = labelled.where("lang is not null")
     chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - EXCERPT, F.lit(1)))
     rows = (
-        known.where("text is not null")
+        known.where("text <> ''")
         .join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
-        .select("doc_id", "lang", F.substring("text", start.cast("int"), F.lit(EXCERPT)).alias("text"))
+        .select("doc_id", "lang", "text", F.explode(F.expr(f"sequence(1, length(text), {PIECE})")).alias("at"))
+        .select("doc_id", "lang", F.substring("text", F.col("at"), F.lit(PIECE)).alias("text"), F.xxhash64("doc_id", "at").alias("order"))
+        .orderBy("order", "doc_id", "text")
+        .limit(PIECES)
         .toPandas()
         .sort_values(["doc_id", "text"])
     )
-    rows = rows[[bool(_LETTER.search(text)) for text in rows.text]]
+    rows = rows[[has_letter(text) for text in rows.text]]
     if rows.empty:
         return None
     languages = sorted(rows.lang.unique())
@@ -160,7 +168,7 @@ def classify(texts: list[str | None], network: ByteNetwork | None) -> tuple[list
     total = np.stack([np.bincount(owner, odds[:, i], len(texts)) for i in range(len(network.languages))], axis=1)
     share = total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
     found = [
-        network.languages[i] if text and _LETTER.search(text) else UNDETERMINED
+        network.languages[i] if has_letter(text) else UNDETERMINED
         for text, i in zip(texts, share.argmax(axis=1), strict=True)
     ]
     return found, np.where(np.array(found) == UNDETERMINED, 0.0, share.max(axis=1))
@@ -191,7 +199,7 @@ def keep_identified(docs: DataFrame, network: ByteNetwork | None, least: float =
     Without a network nothing speaks against a text that has a letter, so all of those stay.
     """
     if network is None:
-        return docs.where(F.pandas_udf(lambda text: text.map(lambda t: bool(t and _LETTER.search(t))).astype(bool), "boolean")("text"))
+        return docs.where(F.pandas_udf(lambda text: text.map(has_letter).astype(bool), "boolean")("text"))
 
     @F.pandas_udf("boolean")
     def accepted(text: pd.Series) -> pd.Series:

@@ -35,15 +35,16 @@ SPELLINGS = {"licence": "license", "organisation": "organization", "authoris": "
 
 
 #: A copyright notice among plain words: its sign, year or placeholder, then the holder up to
-#: the next notice, to what licences go on with, or to the end. One that has only a name counts
-#: right before the grant. Nothing here depends on where lines break.
+#: the next notice, to what licences go on with, or to the end. A list of many holders counts
+#: if the grant follows it, and so does a notice that has only a name. Nothing here depends on
+#: where lines break.
 _MARKED = r"copyright (?:c|(?:19|20)\d\d|yyyy|year)\b|c (?:19|20)\d\d\b"
 _GRANT = r"permission is hereby|permission to use|redistribution and use"
 _GOES_ON = (
     rf"(?:{_MARKED}|{_GRANT}|permission is granted|everyone is permitted|licensed under|released under"
     r"|this (?:is|program|software|library|license|work|document|file|package|product))\b"
 )
-COPYRIGHT = rf"\b(?:(?:{_MARKED}).{{0,300}}?(?=\b{_GOES_ON}|$)|copyright .{{1,100}}?(?=\b(?:{_GRANT})\b))"
+COPYRIGHT = rf"\b(?:(?:{_MARKED})(?:.{{0,300}}?(?=\b{_GOES_ON}|$)|.{{0,20000}}?(?=\b(?:{_GRANT})\b))|copyright .{{1,100}}?(?=\b(?:{_GRANT})\b))"
 
 
 def canonical(text: Column) -> Column:

@@ -132,13 +132,16 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     windows = _windows(docs)
-    place = F.struct("doc_id", "at")
+    place = F.struct("doc_id", "at", "end")
     repeated = (
         windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
     )
     later = (
         windows.join(repeated, ["a", "b"])
         .where(place > F.col("first"))
+        # What the first occurrence covers stays, also where a later one overlaps it.
+        .withColumn("at", F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest("at", "first.end")).otherwise(F.col("at")))
+        .where("at < end")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("at", "end")).alias("removed"))
     )

@@ -14,7 +14,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
-from ratecast.llm import bpe, contamination, language, licences, main_text, quality, queries, repeated_lines, secret_scan
+from ratecast.llm import bpe, contamination, dom, language, licences, main_text, quality, queries, repeated_lines, secret_scan
 
 
 def docs(spark, texts):
@@ -51,11 +51,14 @@ def test_leaks_equal_those_of_brute_force(spark):
     got = contamination.leaks(
         docs(spark, [None, "", *found]), spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(9, None), (10, "")], "item_id bigint, text string")
     )
-    sets = [set(contamination.shingles(" ".join(t), 5).tolist()) for t in items]
+    grams = lambda words, n: {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
     want = set()
     for at, document in enumerate(found, 2):
-        held = set(contamination.shingles(document, 5).tolist())
-        want |= {(at, i) for i, item in enumerate(sets) if 100 * len(item & held) >= 80 * len(item)}
+        held = {n: grams(document.split(), n) for n in (1, 4, 5)}
+        for i, item in enumerate(items):
+            n = min(5, len(item))
+            if 100 * len(grams(item, n) & held[n]) >= 80 * len(grams(item, n)):
+                want.add((at, i))
     assert {(r.doc_id, r.item_id) for r in got.collect()} == want and len(want) > 20
 
 
@@ -67,6 +70,13 @@ def test_leaks_of_a_single_short_item(spark):
         assert sorted((r.doc_id, r.item_id) for r in got) == [(i, 7) for i in range(len(texts))]
 
 
+def test_leaks_of_items_shorter_than_a_shingle(spark):
+    items = spark.createDataFrame([(1, "Four words stand here."), (2, "single"), (3, "...")], "item_id int, text string")
+    texts = ["before four words stand here after", "four words stand", "a single one", "here four words stand", None]
+    got = contamination.leaks(docs(spark, texts), items)
+    assert sorted(map(tuple, got.collect())) == [(0, 1, 1.0), (2, 2, 1.0)] and dict(got.dtypes)["item_id"] == "int"
+
+
 def test_secrets_equal_those_of_plain_expressions(spark):
     body = "Ab3" * 10
     checked = f"ghp_{body}{secret_scan.checksum(body)}"
@@ -98,6 +108,12 @@ def test_repeated_passages_of_few_lines(spark):
     assert got == {0: passage, 1: "Before. After.\nEnd", 2: "", 3: texts[3], 4: "", 5: "b", 6: texts[6]}
 
 
+def test_first_of_overlapping_windows_stays(spark):
+    texts = ["x\nx\nx\nx", "a\nb\nc\na\nb\nc\na\nb", "x\nx\nx\ny"]
+    got = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(docs(spark, texts)).collect()}
+    assert got == {0: "x\nx\nx", 1: "a\nb\nc", 2: "y"}
+
+
 def test_licences_in_other_spelling(spark):
     zero = (
         "Copyright (c) 2020 Somebody\n\nPermission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
@@ -106,9 +122,10 @@ def test_licences_in_other_spelling(spark):
         "OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, "
         "ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
     )
-    texts = [zero, zero.lower().replace(",", ""), zero + " more", "text\nreleased under the MIT Licence\n", None, ""]
+    holders = "Copyright (c) 2020 " + ", ".join(f"Holder Number {i} of Some Place" for i in range(30))
+    texts = [zero, zero.lower().replace(",", ""), zero + " more", "text\nreleased under the MIT Licence\n", None, "", zero.replace("Copyright (c) 2020 Somebody", holders)]
     got = {r.doc_id: (r.licence, r.notices) for r in licences.licences(docs(spark, texts)).collect()}
-    assert got == {0: ("0BSD", []), 1: ("0BSD", []), 2: (None, []), 3: (None, ["MIT"]), 4: (None, []), 5: (None, [])}
+    assert got == {0: ("0BSD", []), 1: ("0BSD", []), 2: (None, []), 3: (None, ["MIT"]), 4: (None, []), 5: (None, []), 6: ("0BSD", [])}
 
 
 def test_licences_with_other_line_breaks(spark):
@@ -135,6 +152,7 @@ def test_languages_of_held_out_documents(spark, medium_dir):
     known = {r.doc_id: r.lang for r in spark.read.parquet(f"{medium_dir}/documents.parquet").collect()}
     rows = [r for r in queries.document_languages(spark, medium_dir).collect() if r.held_out]
     assert sum(r.lang_pred == known[r.doc_id] for r in rows) >= 0.97 * len(rows) > 100
+    assert [language.has_letter(t) for t in (None, "", "12 _!", "½ ² ①", "٣", "²é", "漢")] == [False] * 5 + [True] * 2
     got = language.identify(docs(spark, [None, "", "12 !", "abc"]), None).collect()
     assert {(r.lang_pred, r.score) for r in got} == {("und", 0.0)}
 
@@ -152,6 +170,14 @@ def test_quality_of_held_out_documents(spark, medium_dir):
     assert [r.score for r in quality.score(docs(spark, ["a", None]), None).collect()] == [0.5, 0.5]
 
 
+def test_quotes_in_tags():
+    """A quote encloses a value only right after the equals sign; an open one ends with its tag."""
+    text = lambda html: [t.strip() for b in dom.parse(html) for _, t in b.pieces if t.strip()]
+    assert text("<p data-a=it's>One.</p><p>They don't go.</p>") == ["One.", "They don't go."]
+    assert text("""<p title="a > b" id='c>d'>One.</p><p a=b"c'd e=f=g>Two.<p 'x>Three.<p a= "y>">Four.""") == ["One.", "Two.", "Three.", "Four."]
+    assert text('<p a="open>Five.</p><p>Six.') == ["Five.", "Six."]
+
+
 def test_main_text_without_the_rest(spark):
     body = "<p>" + "</p><p>".join(f"Sentence {i} of the story, told at length &amp; with care." for i in range(6)) + "</p>"
     page = (
