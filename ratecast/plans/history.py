@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.columns import clamp_stars
 from ratecast.operators.model import TreeParams, fit_rating_model
+from ratecast.operators.timelines import as_of_join, bursts
 from ratecast.plans.build import Build, write_and_read
 from ratecast.session import run_folder
 from ratecast.sources import ingest as I
@@ -38,6 +39,21 @@ def rating_history_features(spark: SparkSession, data_dir: str, out_dir: str | N
     return write_and_read(found, out_dir or run_folder(spark, "rating-history"))
 
 
+def business_record_at_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review with the version of its business's profile that was current when it was written."""
+    src = Build(spark, data_dir).src
+    reviews = I.unique_reviews(src.reviews.select("review_id", "business_id", "date"))
+    versions = src.table("business_history").withColumnsRenamed({"stars": "business_stars", "review_count": "business_reviews"})
+    found = as_of_join(reviews, versions, "business_id", "date", "valid_from", "version_id")
+    return found.select("review_id", "business_id", "date", "version_id", "valid_from", "business_stars", "business_reviews", "is_open")
+
+
+def review_bursts(spark: SparkSession, data_dir: str, speed: int = 10, least: int = 4) -> DataFrame:
+    """Spells of at least ``least`` reviews that reach a business ``speed`` times as fast as usual."""
+    reviews = I.unique_reviews(Build(spark, data_dir).src.reviews.select("review_id", "business_id", "date", "stars"))
+    return bursts(reviews, "business_id", "date", "stars", speed, least).withColumnsRenamed({"n_events": "n_reviews", "mean_value": "mean_stars"})
+
+
 HISTORY_FEATURES = ("user_reviews", "user_mean_stars", "business_reviews", "business_mean_stars")
 BACKTEST_TREES = TreeParams(rounds=20, learning_rate=0.2, max_depth=4)
 

@@ -51,6 +51,12 @@ RATINGS_DDL = "user_id string, business_id string, stars double"
 
 LEXICON_DDL = "token string, valence double"
 
+BUSINESS_HISTORY_DDL = "version_id bigint, business_id string, valid_from timestamp, stars double, review_count bigint, is_open bigint"
+
+LISTINGS_DDL = (
+    "listing_id bigint, directory string, name string, address string, city string, latitude double, longitude double"
+)
+
 SCHEMAS: dict[str, str] = {
     "users": USERS_DDL,
     "businesses": BUSINESSES_DDL,
@@ -61,6 +67,8 @@ SCHEMAS: dict[str, str] = {
     "ratings": RATINGS_DDL,
     "holdout": RATINGS_DDL,
     "lexicon": LEXICON_DDL,
+    "business_history": BUSINESS_HISTORY_DDL,
+    "listings": LISTINGS_DDL,
 }
 
 

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("users", "businesses", "reviews", "tips", "photos", "checkins", "ratings", "holdout", "lexicon")
+TABLES = ("users", "businesses", "reviews", "tips", "photos", "checkins", "ratings", "holdout", "lexicon", "business_history", "listings")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
