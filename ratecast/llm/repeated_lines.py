@@ -88,18 +88,21 @@ def _windows_of(texts: list[str]) -> tuple[np.ndarray, ...]:
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """``(doc_id, at, end, a, b)``: the sentences of each window and two hashes of its text."""
+    """``(doc_id, span, a, b)``: the place of each window and two hashes of its text.
+
+    ``span`` holds the window's first sentence in its upper half and its end in the lower one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), CHUNK):
                 part = batch.slice(start, CHUNK)
                 owner, at, end, a, b = _windows_of(part.column(1).to_pylist())
-                columns = [pa.array(at.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(a), pa.array(b)]
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), *columns], ["doc_id", "at", "end", "a", "b"])
+                columns = [pa.array((at << 32) | end), pa.array(a), pa.array(b)]
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), *columns], ["doc_id", "span", "a", "b"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.where("text <> ''").mapInArrow(run, f"doc_id {kind}, at int, end int, a bigint, b int")
+    return docs.where("text <> ''").mapInArrow(run, f"doc_id {kind}, span bigint, a bigint, b int")
 
 
 @F.pandas_udf(T.StringType())
@@ -132,7 +135,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     windows = _windows(docs)
-    place = F.struct("doc_id", "at", "end")
+    place = F.struct("doc_id", "span")
+    start = lambda span: F.shiftright(span, 32).cast("int")
+    end = lambda span: F.col(span).bitwiseAND((1 << 32) - 1).cast("int")
     repeated = (
         windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
     )
@@ -140,7 +145,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         windows.join(repeated, ["a", "b"])
         .where(place > F.col("first"))
         # What the first occurrence covers stays, also where a later one overlaps it.
-        .withColumn("at", F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest("at", "first.end")).otherwise(F.col("at")))
+        .withColumn("kept", F.when(F.col("doc_id") == F.col("first.doc_id"), end("first.span")).otherwise(0))
+        .select("doc_id", F.greatest(start("span"), "kept").alias("at"), end("span").alias("end"))
         .where("at < end")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("at", "end")).alias("removed"))
