@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -114,28 +114,36 @@ def utc_day(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
 
 
+def _first_deliveries(batch: DataFrame, seen_dir: str, batch_id: int) -> tuple[DataFrame, list]:
+    """The reviews of ``batch`` that no earlier batch had, with their ``day``, and the batch's days.
+
+    The ids seen are kept in the table ``seen_dir``. Copies have the same date, so only the
+    batch's own days are looked up.
+    """
+    rows = batch.withColumn("day", utc_day(F.col("date"))).dropDuplicates(["review_id"])
+    # At most as many as the calendar has; as literals they let the scan skip other days.
+    days = [r.day for r in rows.select("day").distinct().collect()]
+    seen = read_appended(batch.sparkSession, seen_dir, SEEN_SCHEMA).where((F.col(BATCH_COLUMN) < batch_id) & F.col("day").isin(days))
+    new = rows.join(seen, ["day", "review_id"], "left_anti")
+    append_batch(new.select("review_id", "day").sortWithinPartitions("day"), seen_dir, batch_id)
+    return new, days
+
+
 def daily_review_counts(
     spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Reviews and mean stars per business and UTC day; however late, a row updates its own day.
 
-    The ids of counted reviews are kept in the table ``<table_dir>-seen``. Copies have the same
-    date, so a batch is compared only with the days it touches, and then adds to the totals of
-    its own businesses and days. A replayed batch looks at earlier batches only and so gives
-    the same totals again.
+    The ids of counted reviews are kept in the table ``<table_dir>-seen``. A batch adds to the
+    totals of its own businesses and days only. A replayed batch looks at earlier batches only
+    and so gives the same totals again.
     """
-    seen_dir = f"{table_dir.rstrip('/')}-seen"
 
     def add(batch: DataFrame, batch_id: int) -> DataFrame:
         session = batch.sparkSession
         earlier = F.col(BATCH_COLUMN) < batch_id
-        rows = batch.select("review_id", "business_id", "stars", utc_day(F.col("date")).alias("day")).dropDuplicates(["review_id"])
-        # At most as many as the calendar has; as literals they let the scan skip other days.
-        days = [r.day for r in rows.select("day").distinct().collect()]
-        seen = read_appended(session, seen_dir, SEEN_SCHEMA).where(earlier & F.col("day").isin(days))
-        new = rows.join(seen, ["day", "review_id"], "left_anti")
-        append_batch(new.select("review_id", "day").sortWithinPartitions("day"), seen_dir, batch_id)
+        new, days = _first_deliveries(batch, f"{table_dir.rstrip('/')}-seen", batch_id)
         added = new.groupBy("business_id", "day").agg(
             F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("stars"), F.lit(0.0)).alias("s"), F.count("stars").alias("k")
         )
@@ -156,6 +164,58 @@ def read_daily_review_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return totals.select("business_id", "day", "n_reviews", F.try_divide("sum_stars", "n_stars").alias("mean_stars"))
 
 
+ALERT_SCHEMA = "business_id string, review_id string, date timestamp, recent_mean double, earlier_mean double"
+PACE_SCHEMA = "business_id string, n bigint, total double, recent array<double>, falling boolean"
+
+
+def rating_alerts(
+    spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None, recent: int = 10, least: int = 20, drop: float = 1.0,
+) -> StreamingQuery:
+    """Append an alert whenever a business's latest ratings begin to lie well below its earlier ones.
+
+    From its ``least``-th review on, a business is falling while the mean of its latest
+    ``recent`` reviews is at least ``drop`` below that of all before them. Reviews count in the
+    order of ``ingest_seq``, in which they must arrive. What is known of each business after a
+    batch is kept in the table ``<table_dir>-pace``: number and sum of its stars and the latest few.
+    """
+    table_dir = table_dir.rstrip("/")
+    pace_dir = f"{table_dir}-pace"
+    order = Window.partitionBy("business_id").orderBy("ingest_seq", "review_id")
+    latest = order.rowsBetween(1 - recent, Window.currentRow)
+
+    def find(batch: DataFrame, batch_id: int) -> DataFrame:
+        new, _ = _first_deliveries(batch.where("stars is not null"), f"{table_dir}-seen", batch_id)
+        before = newest_rows(read_appended(batch.sparkSession, pace_dir, PACE_SCHEMA).where(F.col(BATCH_COLUMN) < batch_id), ["business_id"])
+        before = before.join(new.select("business_id").distinct(), "business_id", "left_semi")
+        # The latest reviews of earlier batches stand before those of this one.
+        kept = before.select(
+            "business_id", F.posexplode("recent").alias("at", "stars"), "falling",
+            (F.col("n") - F.size("recent")).alias("n0"),
+            (F.col("total") - F.aggregate("recent", F.lit(0.0), lambda a, b: a + b)).alias("total0"),
+        ).withColumn("ingest_seq", F.col("at").cast("bigint") - (1 << 62)).drop("at")
+        rows = new.select("business_id", "review_id", "date", "stars", "ingest_seq").unionByName(kept, allowMissingColumns=True)
+        n = F.coalesce(F.first("n0").over(order), F.lit(0)) + F.row_number().over(order)
+        total = F.coalesce(F.first("total0").over(order), F.lit(0.0)) + F.sum("stars").over(order.rowsBetween(Window.unboundedPreceding, 0))
+        counted = rows.select("*", n.alias("n"), total.alias("total"), F.sum("stars").over(latest).alias("sum"), F.collect_list("stars").over(latest).alias("recent"))
+        # Sums are compared instead of means, as whole stars add up exactly.
+        earlier = F.col("n") - recent
+        low = (F.col("n") >= least) & (F.col("sum") * earlier + drop * recent * earlier <= (F.col("total") - F.col("sum")) * recent)
+        judged = counted.withColumn("falling", F.coalesce("falling", low)).withColumn("was_falling", F.coalesce(F.lag("falling").over(order), F.lit(False)))
+        arrived = judged.where("review_id is not null")
+        pace = arrived.groupBy("business_id").agg(F.max_by(F.struct("n", "total", "recent", "falling"), "n").alias("p")).select("business_id", "p.*")
+        append_batch(pace, pace_dir, batch_id)
+        return arrived.where("falling and not was_falling").select(
+            "business_id", "review_id", "date", (F.col("sum") / recent).alias("recent_mean"), ((F.col("total") - F.col("sum")) / earlier).alias("earlier_mean")
+        )
+
+    return run_into_table(source_stream(spark, source, "reviews", max_files_per_trigger), table_dir, checkpoint_dir, transform=find, available_now=available_now)
+
+
+def read_rating_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_newest(spark, table_dir, ALERT_SCHEMA, ["review_id"])
+
+
 CHECKIN_SCHEMA = "business_id string, checkin_total bigint, ingest_seq bigint"
 
 
