@@ -7,19 +7,20 @@ shingles is hashed into segments:
 
 * small sets: ``(d + 2) // 2`` segments. Some segment then differs in one shingle at
   most, so each segment is indexed whole and with each one of its shingles left out;
-* larger sets: ``d + 1`` segments, of which one at least is equal. As ``d``
-  differences fall at random into ``d + 1`` segments, more than a third of them stay
-  equal, so the first 48 segments hold a common one but for one pair in 10^8 at the
-  very threshold. This allocation keeps the index of a long text as small as that of
-  a short one.
-
-Documents that share an index entry form clusters. Every pair inside a cluster is
-then verified on the full sets, block against block, so no result depends on the
-index having been selective. Equal sets are treated as one throughout.
+* larger sets: a few more than ``d + 1`` segments, so some are equal, and those with
+  shingles are indexed whole. Segments that are empty in both sets say nothing. Only a
+  set with more empty segments than there are spare ones can lack another equal one;
+  it leaves out single shingles as well, in as many segments as make up for that.
+
+Every two linked sets therefore share an index entry. Documents that share one form
+clusters. Every pair inside a cluster is then verified on the full sets, block against
+block, so no result depends on the index having been selective. Equal sets are treated
+as one throughout.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,7 +38,6 @@ from ratecast.llm.tables import materialise
 WORDS, PERCENT = 5, 80
 #: Sets with at most this many segments are indexed with one-shingle deletions.
 DELETION_SEGMENTS = 12
-INDEXED_SEGMENTS = 48
 #: Documents verified against each other at once; larger clusters are cut into blocks.
 BLOCK = 256
 COLUMNS = 4096
@@ -78,8 +78,13 @@ def _bands(percent: int, upto: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(first), np.array(last)
 
 
-def _entries(hashes: np.ndarray, band: int, differences: int) -> np.ndarray:
-    """Index entries of one set under the segments of ``band``."""
+def _spare(segments: int, smallest: int) -> int:
+    """Twice the segments that stay empty on average in the smallest sets of a band."""
+    return int(2 * segments * math.exp(-smallest / segments))
+
+
+def _entries(hashes: np.ndarray, band: int, differences: int, smallest: int) -> np.ndarray:
+    """Index entries of one set under the segments of ``band``, whose sets have ``smallest`` shingles or more."""
     value = _mixed(hashes, 1)
     if differences + 1 <= DELETION_SEGMENTS:
         segments = (differences + 2) // 2
@@ -88,18 +93,25 @@ def _entries(hashes: np.ndarray, band: int, differences: int) -> np.ndarray:
         where = np.concatenate([np.arange(segments, dtype=np.uint64), at])
         content = np.concatenate([whole, whole[at.astype(np.intp)] - value])
     else:
-        segments = differences + 1
+        spare = _spare(differences + 1, smallest)
+        segments = differences + 1 + spare
         at = (hashes >> np.uint64(17)) % np.uint64(segments)
-        chosen = at < INDEXED_SEGMENTS
-        order = np.argsort(at[chosen], kind="stable")
-        at, value = at[chosen][order], value[chosen][order]
-        if not len(at):
-            return at
+        order = np.argsort(at, kind="stable")
+        at, value = at[order], value[order]
         starts = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+        held = np.diff(np.r_[starts, len(at)])
         where, content = at[starts], np.add.reduceat(value, starts)
-        if segments > 64:  # single shingles are common; enough fuller segments remain
-            fuller = np.diff(np.r_[starts, len(at)]) > 1
-            where, content = where[fuller], content[fuller]
+        empty = segments - len(starts)
+        if empty > spare:
+            # Let u segments hold one shingle or none in both sets together. If no other one is
+            # equal, at most u - 1 - spare differ in two shingles or more, so one of the first
+            # 2u - spare differs in a single shingle. u is at most the count of slim segments.
+            upto = 2 * (empty + int((held == 1).sum())) - spare
+            left_out = (np.repeat(held, held) > 1) & (at < upto)
+            where = np.concatenate([where, at[left_out]])
+            content = np.concatenate([content, (np.repeat(content, held) - value)[left_out]])
+            if upto > segments:  # too slim for any segment to decide: such sets all meet
+                where, content = np.append(where, np.uint64(segments)), np.append(content, np.uint64(0))
     return _mixed(_mixed(content, 4) + where * _ODD[40] + _ODD[41 : 42] * np.uint64(band + 1), 2)
 
 
@@ -114,7 +126,7 @@ def index_entries(hashes: np.ndarray, percent: int) -> np.ndarray:
             continue
         differences = int(last[band]) * (100 - percent) // percent
         if differences:
-            found.append(_entries(hashes, band, differences))
+            found.append(_entries(hashes, band, differences, int(first[band])))
     return np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
 
 
@@ -140,6 +152,29 @@ def _described(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> I
             )
 
 
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that connect all sets with a common entry; rows come sorted by entry.
+
+    Each set is tied to the first one of its entry. An entry may go on in the next
+    partition, so the first and the last row are tied to the entry's own number too.
+    """
+    entry = head = key = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        entries, keys = (batch.column(i).to_numpy() for i in range(2))
+        if entry is None:
+            yield pa.RecordBatch.from_arrays([pa.array(keys[:1]), pa.array(entries[:1])], ["a", "b"])
+            entry, head = entries[0], keys[0]
+        start = np.r_[entries[0] != entry, entries[1:] != entries[:-1]]
+        heads = np.r_[head, keys[start]][np.cumsum(start)]
+        entry, head, key = entries[-1], heads[-1], keys[-1]
+        other = keys != heads
+        yield pa.RecordBatch.from_arrays([pa.array(keys[other]), pa.array(heads[other])], ["a", "b"])
+    if entry is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([key], pa.int64()), pa.array([entry], pa.int64())], ["a", "b"])
+
+
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
     """Matrix of intersection sizes, a bounded number of shingles at a time."""
     _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -219,15 +254,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         ),
         "shingle-index",
     )
-    entries = described.select("set_key", F.explode("entries").alias("entry"))
-    heads = (
-        entries.groupBy("entry")
-        .agg(F.min("set_key").alias("head"), F.max("set_key").alias("last"))
-        .where("head < last")
-        .drop("last")
-    )
-    touching = entries.join(heads, "entry").where("set_key <> head").select("set_key", "head").distinct()
-    clusters = components(touching, "set_key", "head")
+    entries = described.select(F.explode("entries").alias("entry"), "set_key")
+    # By ranges, as an entry that very many sets hold is then cut between tasks.
+    sorted_entries = entries.repartitionByRange("entry", "set_key").sortWithinPartitions("entry", "set_key")
+    clusters = components(sorted_entries.mapInArrow(_meetings, "a bigint, b bigint"), "a", "b")
 
     sets = described.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     blocks = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))

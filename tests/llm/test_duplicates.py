@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +109,36 @@ def test_rows_keep_their_columns(spark, texts):
     kept = ngram_join.drop_near_copies(frame(spark, texts), 3, 90)
     assert kept.columns == ["doc_id", "text", "norm", "digest", "entries"]
     assert kept.where(F.col("text").isNull()).count() == 1
+
+
+def placed(rng, segments, at, count):
+    """``count`` made-up shingle hashes that fall into segment ``at``."""
+    return {((rng.getrandbits(36) * segments + at) << 17) | rng.getrandbits(17) for _ in range(count)}
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_an_entry_wherever_they_differ(percent):
+    """Differences are spread so that as few segments as possible stay equal."""
+    rng = random.Random(percent)
+    for size in [*range(100, 700, 23), 973, 2500]:
+        first, last = ngram_join._bands(percent, 1 << 12)
+        band = int(np.searchsorted(last, size))
+        most = int(last[band]) * (100 - percent) // percent
+        segments = most + 1
+        if segments > ngram_join.DELETION_SEGMENTS:
+            segments += ngram_join._spare(segments, int(first[band]))
+        for empty in (0, 1, 3, segments // 10, segments // 3):
+            filled = list(range(empty, segments)) if size % 2 else list(range(segments - empty))
+            common = set()
+            while len(common) < size * 0.94:
+                common |= placed(rng, segments, filled[len(common) % len(filled)], 1)
+            sides = common, set(common)
+            for n in range(most):
+                new = placed(rng, segments, filled[n % len(filled)], 1)
+                wider = [side | new if n % 2 == i else side for i, side in enumerate(sides)]
+                if 100 * len(wider[0] & wider[1]) < percent * len(wider[0] | wider[1]):
+                    break
+                sides = wider
+            a, b = (np.array(sorted(side), np.uint64) for side in sides)
+            assert ngram_join.linked([a, b], percent)
+            assert len(np.intersect1d(ngram_join.index_entries(a, percent), ngram_join.index_entries(b, percent)))
