@@ -39,8 +39,9 @@ WORDS, PERCENT = 5, 80
 #: Sets with at most this many segments are indexed with one-shingle deletions.
 DELETION_SEGMENTS = 12
 #: Documents verified against each other at once; larger clusters are cut into blocks.
-BLOCK = 256
-COLUMNS = 4096
+BLOCK = 1024
+#: Shingles of a block pair that are counted at once.
+SHINGLES, COLUMNS = 1 << 21, 4096
 
 _ODD = np.random.default_rng(2020).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -176,7 +177,14 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
-    """Matrix of intersection sizes, a bounded number of shingles at a time."""
+    """Matrix of intersection sizes, one range of hashes after another."""
+    parts = sum(map(len, sets)) // SHINGLES + 1
+    cuts = np.array([i * 2**64 // parts for i in range(1, parts)], np.uint64)
+    pieces = [np.split(s, np.searchsorted(s, cuts)) for s in sets]
+    return sum(_shared_in_range([p[i] for p in pieces]) for i in range(parts))
+
+
+def _shared_in_range(sets: list[np.ndarray]) -> np.ndarray:
     _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     common = held[column] > 1
