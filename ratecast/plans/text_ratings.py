@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from ratecast.plans.build import Build, write_and_read
 from ratecast.session import run_folder
 from ratecast.sources import ingest as I
 
-#: Slots that words, and pairs of neighbouring words, are hashed into.
-SLOTS = 1 << 17
+#: Slots that words and pairs of neighbouring words are hashed into.
+SLOTS = 1 << 16
 SEED, TEST_SHARE = 42, 0.2
 
 
@@ -25,10 +25,9 @@ def text_pipeline() -> Pipeline:
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}']+", gaps=False),
             NGram(inputCol="words", outputCol="pairs", n=2),
-            HashingTF(inputCol="words", outputCol="word_slots", numFeatures=SLOTS, binary=True),
-            HashingTF(inputCol="pairs", outputCol="pair_slots", numFeatures=SLOTS, binary=True),
-            VectorAssembler(inputCols=["word_slots", "pair_slots"], outputCol="features"),
-            LinearRegression(labelCol="stars", regParam=0.1, standardization=False, maxIter=50, solver="l-bfgs"),
+            SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=SLOTS, binary=True),
+            LinearRegression(labelCol="stars", regParam=0.1, standardization=False, maxIter=20, solver="l-bfgs"),
         ]
     )
 
