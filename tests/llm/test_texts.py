@@ -163,6 +163,16 @@ def test_documents_without_known_languages_stay(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 4] and kept.columns == texts.columns
 
 
+def test_documents_of_unclear_language_go(spark):
+    network = language.ByteNetwork(["de", "en", "fr"])
+    network.out[:] = 0  # made-up odds: a third for each language, whatever the text
+    texts = docs(spark, ["A text.", None, "12 !"])
+    kept = lambda least: [r.doc_id for r in language.keep_identified(texts, network, least).collect()]
+    assert kept(0.3) == [0] and kept(0.5) == []
+    network.out_bias[1] = 2
+    assert kept(0.5) == [0]
+
+
 def test_quality_of_held_out_documents(spark, medium_dir):
     label = {r.doc_id: r.quality for r in spark.read.parquet(f"{medium_dir}/labels.parquet").collect()}
     rows = [r for r in queries.document_quality(spark, medium_dir).collect() if r.held_out and r.doc_id in label]
