@@ -13,15 +13,17 @@ shingles is hashed into segments:
   it leaves out single shingles as well, in as many segments as make up for that.
 
 Every two linked sets therefore share an index entry. Documents that share one form
-clusters. Every pair inside a cluster is then verified on the full sets, block against
-block, so no result depends on the index having been selective. Equal sets are treated
-as one throughout.
+clusters. Unlike texts with a common passage meet there too, the more the larger the
+corpus, so short sketches part a cluster first: two sketches never differ in more bits
+than their sets do in shingles. Every pair inside what is left of a cluster is then
+verified on the full sets, block against block, so no result depends on the index or
+the sketches having been selective. Equal sets are treated as one throughout.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,6 +42,8 @@ WORDS, PERCENT = 5, 80
 DELETION_SEGMENTS = 12
 #: Documents verified against each other at once; larger clusters are cut into blocks.
 BLOCK = 1024
+#: Bits of a sketch, and sketches compared with each other at once.
+BITS, SKETCHES = 2048, 4096
 #: Shingles of a block pair that are counted at once.
 SHINGLES, COLUMNS = 1 << 21, 4096
 
@@ -135,21 +139,28 @@ def _set_key(hashes: np.ndarray) -> int:
     return int((_mixed(hashes, 3).sum() + np.uint64(len(hashes))).astype(np.int64))
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """For each of ``BITS`` groups of hashes, whether the set holds an odd number of them."""
+    held = np.bincount(((hashes >> np.uint64(7)) % np.uint64(BITS)).astype(np.intp), minlength=BITS)
+    return np.packbits((held & 1).astype(np.uint8)).tobytes()
+
+
 def _described(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)
-            sizes, keys, entries, ends = [], [], [np.empty(0, np.uint64)], [0]
+            sizes, keys, sketches, entries, ends = [], [], [], [np.empty(0, np.uint64)], [0]
             for text in part.column(1):
                 hashes = shingles(text.as_py(), words)
                 sizes.append(len(hashes))
                 keys.append(_set_key(hashes) if len(hashes) else None)
+                sketches.append(sketch(hashes) if len(hashes) else None)
                 entries.append(index_entries(hashes, percent) if len(hashes) else entries[0])
                 ends.append(ends[-1] + len(entries[-1]))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(entries).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists],
-                ["doc_id", "n_shingles", "set_key", "entries"],
+                [part.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary()), lists],
+                ["doc_id", "n_shingles", "set_key", "sketch", "entries"],
             )
 
 
@@ -200,16 +211,10 @@ def _shared_in_range(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join the same sets as all links among ``sets`` do: ``(first, other)`` positions."""
-    sizes = np.array([len(s) for s in sets])
-    if len(sets) == 2:
-        both = len(np.intersect1d(*sets, assume_unique=True))
-        return [(0, 1)] if 100 * both >= percent * (sizes.sum() - both) else []
-    both = _shared(sets)
-    near = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-    free, found = np.ones(len(sets), bool), []
-    for first in range(len(sets)):
+def _joined(near: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs ``(first, other)`` that join the same positions as the true cells of ``near`` do."""
+    free, found = np.ones(len(near), bool), []
+    for first in range(len(near)):
         if not free[first]:
             continue
         free[first] = False
@@ -222,23 +227,49 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def _verified(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Links within each run of rows of the same group; rows come sorted by group."""
-    group, ids, sets, out = None, [], [], []
+def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join the same sets as all links among ``sets`` do: ``(first, other)`` positions."""
+    sizes = np.array([len(s) for s in sets])
+    if len(sets) == 2:
+        both = len(np.intersect1d(*sets, assume_unique=True))
+        return [(0, 1)] if 100 * both >= percent * (sizes.sum() - both) else []
+    both = _shared(sets)
+    return _joined(100 * both >= percent * (sizes[:, None] + sizes[None, :] - both))
+
+
+def maybe_linked(sketched: list[tuple[int, bytes]], percent: int) -> list[tuple[int, int]]:
+    """Pairs that join at least the sets that links join, from their sizes and sketches alone."""
+    sizes = np.array([size for size, _ in sketched], np.float32)
+    bits = np.unpackbits(np.frombuffer(b"".join(s for _, s in sketched), np.uint8)).reshape(len(sketched), -1).astype(np.float32)
+    ones = bits.sum(axis=1)
+    near = np.empty((len(sketched), len(sketched)), bool)
+    for start in range(0, len(sketched), 512):
+        rows = slice(start, start + 512)
+        # Sets differ in as many shingles as their sizes do, which alone keeps very long texts from meeting all others.
+        differ = np.maximum(ones[rows, None] + ones - 2 * (bits[rows] @ bits.T), np.abs(sizes[rows, None] - sizes))
+        near[rows] = (100 + percent) * differ <= (100 - percent) * (sizes[rows, None] + sizes)
+    return _joined(near)
+
+
+def _pairs_in_groups(batches: Iterator[pa.RecordBatch], read: Callable, compare: Callable) -> Iterator[pa.RecordBatch]:
+    """Ids of the pairs that ``compare`` finds in each run of rows of the same group; rows come sorted by group.
+
+    ``read`` makes what is compared from the columns after the group and the id; None leaves a row out.
+    """
+    group, ids, items, out = None, [], [], []
 
     def close() -> None:
-        if len(sets) > 1:
-            out.extend((ids[a], ids[b]) for a, b in linked(sets, percent))
+        if len(items) > 1:
+            out.extend((ids[a], ids[b]) for a, b in compare(items))
 
     for batch in batches:
-        for key, doc_id, set_key, text in zip(*(batch.column(i) for i in range(4)), strict=True):
+        for key, row_id, *values in zip(*batch.columns, strict=True):
             if (key := key.as_py()) != group:
                 close()
-                group, ids, sets = key, [], []
-            hashes = shingles(text.as_py(), words)
-            if len(hashes) and _set_key(hashes) == set_key.as_py():
-                ids.append(doc_id.as_py())
-                sets.append(hashes)
+                group, ids, items = key, [], []
+            if (item := read(*(v.as_py() for v in values))) is not None:
+                ids.append(row_id.as_py())
+                items.append(item)
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out, strict=True)], ["a", "b"])
             out = []
@@ -247,6 +278,36 @@ def _verified(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> It
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out, strict=True)], ["a", "b"])
 
 
+def _in_blocks(clusters: DataFrame, size: int) -> DataFrame:
+    """``clusters`` (``member``, ``root``) with a ``group`` for each pair of blocks of about ``size`` members."""
+    blocks = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("blocks"))
+    return (
+        clusters.join(blocks, "root")
+        .withColumn("own", F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where("blocks = 1 or own <> other")
+        .select("member", F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
+    )
+
+
+def _compared(rows: DataFrame, read: Callable, compare: Callable) -> DataFrame:
+    """Pairs ``a``, ``b`` that ``compare`` finds in the groups of ``rows``: ``group``, an id and what ``read`` takes."""
+    return rows.repartition("group").sortWithinPartitions(*rows.columns[:2]).mapInArrow(
+        lambda batches: _pairs_in_groups(batches, read, compare), "a bigint, b bigint"
+    )
+
+
+def candidate_clusters(described: DataFrame, percent: int) -> DataFrame:
+    """``(member, root)`` for every set that may link with another one; linked sets share a root."""
+    entries = described.select(F.explode("entries").alias("entry"), "set_key")
+    # By ranges, as an entry that very many sets hold is then cut between tasks.
+    sorted_entries = entries.repartitionByRange("entry", "set_key").sortWithinPartitions("entry", "set_key")
+    clusters = components(sorted_entries.mapInArrow(_meetings, "a bigint, b bigint"), "a", "b")
+    sketches = described.select(F.col("set_key").alias("member"), "n_shingles", "sketch").dropDuplicates(["member"])
+    rows = _in_blocks(clusters, SKETCHES).join(sketches, "member").select("group", "member", "n_shingles", "sketch")
+    return components(_compared(rows, lambda *sketched: sketched, lambda found: maybe_linked(found, percent)), "a", "b")
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per row of ``docs`` (integer ``doc_id``, ``text``) with its class of linked texts.
 
@@ -258,33 +319,19 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     described = materialise(
         docs.mapInArrow(
             lambda batches: _described(batches, words, percent),
-            "doc_id bigint, n_shingles bigint, set_key bigint, entries array<bigint>",
+            "doc_id bigint, n_shingles bigint, set_key bigint, sketch binary, entries array<bigint>",
         ),
         "shingle-index",
     )
-    entries = described.select(F.explode("entries").alias("entry"), "set_key")
-    # By ranges, as an entry that very many sets hold is then cut between tasks.
-    sorted_entries = entries.repartitionByRange("entry", "set_key").sortWithinPartitions("entry", "set_key")
-    clusters = components(sorted_entries.mapInArrow(_meetings, "a bigint, b bigint"), "a", "b")
-
     sets = described.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    blocks = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = clusters.join(blocks, "root").join(sets, F.col("member") == F.col("set_key"))
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    grouped = (
-        docs.join(members, "doc_id")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .where("blocks = 1 or own <> other")
-        .select(
-            F.struct("root", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")).alias("key"),
-            "doc_id", "set_key", "text",
-        )
-        .select(F.xxhash64("key").alias("group"), "doc_id", "set_key", "text")
-    )
-    links = grouped.repartition("group").sortWithinPartitions("group", "doc_id").mapInArrow(
-        lambda batches: _verified(batches, words, percent), "a bigint, b bigint"
-    )
+    members = _in_blocks(candidate_clusters(described, percent), BLOCK).join(sets, F.col("member") == F.col("set_key"))
+
+    def read(set_key: int, text: str | None) -> np.ndarray | None:
+        hashes = shingles(text, words)
+        return hashes if len(hashes) and _set_key(hashes) == set_key else None
+
+    texts = docs.join(members, "doc_id").select("group", "doc_id", "set_key", "text")
+    links = _compared(texts, read, lambda found: linked(found, percent))
     classes = components(links, "a", "b")
     firsts = sets.join(classes, F.col("doc_id") == F.col("member"), "left").select(
         "set_key", F.coalesce("root", "doc_id").alias("component_id")

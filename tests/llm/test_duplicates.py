@@ -88,12 +88,44 @@ def test_links_equal_those_of_all_pairs(spark, texts, words, percent):
 
 def test_large_clusters_are_verified_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 4)
+    monkeypatch.setattr(ngram_join, "SKETCHES", 7)
     base = [f"w{i}" for i in range(200)]
     texts = [(i, " ".join([*base[:i], f"new{i}", *base[i + 1 :]])) for i in range(30)]
     got = ngram_join.near_duplicates(frame(spark, texts), 3, 90)
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_unlike_texts_with_a_common_passage_are_not_verified(spark):
+    rng = random.Random(8)
+    passage = [f"same{i}" for i in range(60)]
+    own = [[f"w{rng.randrange(10**6)}" for _ in range(150)] for _ in range(60)]
+    texts = [(i, " ".join(passage + words)) for i, words in enumerate(own)]
+    texts += [(100 + i, " ".join([*passage, *own[i][1:], "new"])) for i in range(5)]
+    described = frame(spark, texts).select("doc_id", "text").mapInArrow(
+        lambda batches: ngram_join._described(batches, 5, 80),
+        "doc_id bigint, n_shingles bigint, set_key bigint, sketch binary, entries array<bigint>",
+    )
+    found = ngram_join.candidate_clusters(described, 80).join(described, F.col("member") == F.col("set_key"))
+    assert sorted(r.doc_id for r in found.collect()) == [*range(5), *range(100, 105)]
+
+
+def test_sketches_part_no_linked_sets():
+    rng = np.random.default_rng(5)
+    for size in (1, 5, 40, 700, 6000):
+        for percent in (80, 90):
+            base = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+            for changed in range(0, size // 4 + 1, max(1, size // 40)):
+                other = np.unique(np.r_[base[changed:], rng.integers(0, 1 << 63, changed // 2, dtype=np.uint64)])
+                if ngram_join.linked([base, other], percent):
+                    assert ngram_join.maybe_linked([(len(s), ngram_join.sketch(s)) for s in (base, other)], percent)
+
+
+def test_sketches_part_long_texts_from_short_ones():
+    rng = np.random.default_rng(6)
+    sets = [np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64)) for size in (700, 30_000, 690, 4000, 20)]
+    assert ngram_join.maybe_linked([(len(s), ngram_join.sketch(s)) for s in sets], 80) == []
+
+
 def test_empty_table(spark):
     assert ngram_join.near_duplicates(frame(spark, [(1, "a")]).limit(0)).count() == 0
 
