@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,6 +22,7 @@ from ratecast.functions.columns import map_value_sum, not_header_row
 from ratecast.operators import features as FE
 from ratecast.operators import model as M
 from ratecast.operators import sentiment as SE
+from ratecast.operators.trees import BoostedTrees
 from ratecast.sources.tables import SCHEMAS, schema_of
 from ratecast.streaming.tables import BATCH_COLUMN, append_batch, newest_rows, read_appended, read_newest
 
@@ -267,7 +267,7 @@ SCORED_SCHEMA = "user_id string, business_id string, is_cold boolean, prediction
 def holdout_scoring(
     spark: SparkSession,
     source: str,
-    model: PipelineModel,
+    model: BoostedTrees,
     user_features: DataFrame,
     business_features: DataFrame,
     pair_sentiment: DataFrame,
