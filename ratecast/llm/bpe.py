@@ -181,10 +181,10 @@ class Codec:
     def decode(self, ids: np.ndarray) -> str:
         return self.bytes.joined(ids).decode("utf-8", "replace")
 
-    def forget(self) -> None:
+    def forget(self, most: int = REMEMBERED) -> None:
         """Keep what is remembered within bounds."""
         for memory in (self.words, self.fits):
-            if len(memory) > REMEMBERED:
+            if len(memory) > most:
                 memory.clear()
 
 
@@ -199,13 +199,14 @@ def _codec(vocabulary: bytes) -> Codec:
     return _CODECS[vocabulary]
 
 
-def encode_decode(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
+def encode_decode(docs: DataFrame, vocabulary_path: str | None = None, remembered: int = REMEMBERED) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, its token ``ids`` and their ``decoded`` text.
 
     ``vocabulary_path`` names a byte-level BPE tokenizer file (JSON); by default the one
     in the folder ``TOKENIZER_DIR``. Special tokens written out in a text are encoded as
     such, none is added. A null text counts as empty and has no tokens. Bytes that are no
     valid UTF-8 after decoding become replacement characters. Other columns are ignored.
+    Fewer ``remembered`` words take less memory, which workers keep, and more time.
     """
     with open(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -221,7 +222,7 @@ def encode_decode(docs: DataFrame, vocabulary_path: str | None = None) -> DataFr
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), ids, pa.array([codec.decode(x) for x in found], pa.string())], ["doc_id", "ids", "decoded"]
                 )
-                codec.forget()
+                codec.forget(remembered)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text")).mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded string")

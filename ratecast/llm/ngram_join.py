@@ -43,9 +43,9 @@ DELETION_SEGMENTS = 12
 #: Documents verified against each other at once; larger clusters are cut into blocks.
 BLOCK = 1024
 #: Bits of a sketch, and sketches compared with each other at once.
-BITS, SKETCHES = 2048, 4096
-#: Shingles of a block pair that are counted at once.
-SHINGLES, COLUMNS = 1 << 21, 4096
+BITS, SKETCHES = 2048, 2048
+#: Shingles of a block pair that are counted at once, and rows of its matrix that are compared at once.
+SHINGLES, COLUMNS, ROWS = 1 << 19, 1024, 128
 
 _ODD = np.random.default_rng(2020).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -192,23 +192,24 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     parts = sum(map(len, sets)) // SHINGLES + 1
     cuts = np.array([i * 2**64 // parts for i in range(1, parts)], np.uint64)
     pieces = [np.split(s, np.searchsorted(s, cuts)) for s in sets]
-    return sum(_shared_in_range([p[i] for p in pieces]) for i in range(parts))
+    total = np.zeros((len(sets), len(sets)), np.int32)
+    for i in range(parts):
+        _add_shared([p[i] for p in pieces], total)
+    return total
 
 
-def _shared_in_range(sets: list[np.ndarray]) -> np.ndarray:
+def _add_shared(sets: list[np.ndarray], total: np.ndarray) -> None:
     _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     common = held[column] > 1
     row, column = row[common], (np.cumsum(held > 1) - 1)[column[common]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    total = np.zeros((len(sets), len(sets)), np.float64)
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
         a, b = np.searchsorted(column, [start, start + COLUMNS])
         held_by = np.zeros((len(sets), COLUMNS), np.float32)
         held_by[row[a:b], column[a:b] - start] = 1
-        total += held_by @ held_by.T
-    return total
+        np.add(total, held_by @ held_by.T, out=total, casting="unsafe")
 
 
 def _joined(near: np.ndarray) -> list[tuple[int, int]]:
@@ -233,8 +234,13 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     if len(sets) == 2:
         both = len(np.intersect1d(*sets, assume_unique=True))
         return [(0, 1)] if 100 * both >= percent * (sizes.sum() - both) else []
-    both = _shared(sets)
-    return _joined(100 * both >= percent * (sizes[:, None] + sizes[None, :] - both))
+    near = np.empty((len(sets), len(sets)), bool)
+    shared = _shared(sets)
+    for start in range(0, len(sets), ROWS):
+        rows = slice(start, start + ROWS)
+        both = shared[rows].astype(np.int64)
+        near[rows] = 100 * both >= percent * (sizes[rows, None] + sizes - both)
+    return _joined(near)
 
 
 def maybe_linked(sketched: list[tuple[int, bytes]], percent: int) -> list[tuple[int, int]]:
@@ -243,8 +249,8 @@ def maybe_linked(sketched: list[tuple[int, bytes]], percent: int) -> list[tuple[
     bits = np.unpackbits(np.frombuffer(b"".join(s for _, s in sketched), np.uint8)).reshape(len(sketched), -1).astype(np.float32)
     ones = bits.sum(axis=1)
     near = np.empty((len(sketched), len(sketched)), bool)
-    for start in range(0, len(sketched), 512):
-        rows = slice(start, start + 512)
+    for start in range(0, len(sketched), ROWS):
+        rows = slice(start, start + ROWS)
         # Sets differ in as many shingles as their sizes do, which alone keeps very long texts from meeting all others.
         differ = np.maximum(ones[rows, None] + ones - 2 * (bits[rows] @ bits.T), np.abs(sizes[rows, None] - sizes))
         near[rows] = (100 + percent) * differ <= (100 - percent) * (sizes[rows, None] + sizes)

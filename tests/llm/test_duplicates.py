@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -126,6 +127,19 @@ def test_sketches_part_long_texts_from_short_ones():
     assert ngram_join.maybe_linked([(len(s), ngram_join.sketch(s)) for s in sets], 80) == []
 
 
+def test_a_large_block_is_compared_in_little_memory():
+    rng = np.random.default_rng(7)
+    common = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    sets = [np.unique(np.r_[rng.choice(common, 400, replace=False), rng.integers(0, 1 << 63, 100, dtype=np.uint64)]) for _ in range(1500)]
+    sets[-1] = sets[3][5:]
+    tracemalloc.start()
+    try:
+        assert ngram_join.linked(sets, 80) == [(3, 1499)]
+        assert tracemalloc.get_traced_memory()[1] < 64e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_empty_table(spark):
     assert ngram_join.near_duplicates(frame(spark, [(1, "a")]).limit(0)).count() == 0
 

@@ -11,7 +11,9 @@ import re
 import textwrap
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ratecast.llm import bpe, contamination, dom, language, licences, main_text, quality, queries, repeated_lines, secret_scan
@@ -198,3 +200,15 @@ def test_main_text_without_the_rest(spark):
     got = {r.page_id: r.text for r in main_text.extract(pages).collect()}
     story = " ".join(f"Sentence {i} of the story, told at length & with care." for i in range(6))
     assert got == {0: f"Head {story}", 1: "", 2: ""}
+
+
+def test_stages_pass_long_texts_to_python_in_short_batches(spark):
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches)
+    stage = corpus_pipeline.in_short_batches(lambda spark, docs, data_dir: docs.mapInArrow(sizes, "size bigint"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    try:
+        texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("made up "), 1000).alias("text"))
+        found = [r.size for r in stage(spark, texts, "").collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", before)
+    assert sum(found) >= 24e6 and max(found) < 6e6
