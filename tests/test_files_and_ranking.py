@@ -119,3 +119,18 @@ def test_restricted_pairs_hold_every_pair_of_a_target(spark, medium_dir):
     want = every.where(every.business_a.isin(ids) | every.business_b.isin(ids))
     got = co_rated_pairs(r, targets=targets)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_pairs_of_businesses_are_grouped_by_numbers(spark, monkeypatch):
+    from ratecast.operators import collaborative as CF
+
+    built, build = [], CF.co_rated_pairs
+    monkeypatch.setattr(CF, "co_rated_pairs", lambda *args: built.append(build(*args)) or built[-1])
+    made_up = [(u, b, r) for u, stars in (("u", (1.0, 2.0, 5.0)), ("v", (3.0, 4.0, 1.0))) for b, r in zip(("é", "b", "Z"), stars)]
+    ratings = spark.createDataFrame(made_up, "user_id string, business_id string, r double")
+    got = {(r.business_a, r.business_b): (r.n_corated, round(r.similarity, 9)) for r in CF.item_similarity(ratings).collect()}
+    assert got == {("Z", "b"): (2, -1.0), ("Z", "é"): (2, -1.0), ("b", "é"): (2, 1.0)}
+    target = spark.createDataFrame([("b",), ("b",), ("unrated",)], "business_id string")
+    some = CF.item_similarity(ratings, targets=target).select("business_a", "business_b").collect()
+    assert sorted(map(tuple, some)) == [("Z", "b"), ("b", "é")]
+    assert {dict(pairs.dtypes)["business_a"] for pairs in built} == {"int"}
